@@ -61,11 +61,19 @@ def _code_point_char(cp: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "utf-32")
 
 
-def _decode_piece(piece: Column) -> Column:
+_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+
+def _split_reference(piece: Column) -> Column:
     # ``piece`` is the text after one '&'. A reference ends at the first ';'.
-    ref = F.regexp_extract(
-        piece, r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);", 1
+    return F.struct(
+        F.regexp_extract(piece, _REFERENCE, 1).alias("ref"), piece.alias("piece")
     )
+
+
+def _decode_piece(split: Column) -> Column:
+    ref = split["ref"]
+    piece = split["piece"]
     rest = F.substring(piece, F.length(ref) + 2, 1 << 30)
     named = None
     for name, char in NAMED_ENTITIES.items():
@@ -73,9 +81,10 @@ def _decode_piece(piece: Column) -> Column:
         named = F.when(cond, F.lit(char)) if named is None else named.when(cond, F.lit(char))
     hex_cp = F.conv(F.substring(ref, 3, 8), 16, 10).try_cast("bigint")
     dec_cp = F.substring(ref, 2, 8).try_cast("bigint")
-    number = F.when(ref.rlike("^#[xX]"), hex_cp).otherwise(dec_cp)
-    char = F.when(ref.startswith("#"), _code_point_char(number)).otherwise(
-        named.otherwise(F.lit(None))
+    number = F.when(ref.startswith("#x") | ref.startswith("#X"), hex_cp).otherwise(dec_cp)
+    valid_cp = (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    char = F.when(ref.startswith("#"), F.when(valid_cp, _code_point_char(number))).otherwise(
+        named
     )
     return F.when((ref != "") & char.isNotNull(), F.concat(char, rest)).otherwise(
         F.concat(F.lit("&"), piece)
@@ -86,12 +95,14 @@ def decode_references(text: Column) -> Column:
     """Decode character and entity references in one left-to-right pass.
 
     ``&amp;amp;`` becomes ``&amp;``, never ``&``: each '&' starts at most one
-    reference, and decoded text is not scanned again.
+    reference, and decoded text is not scanned again. Unknown names and
+    out-of-range code points are kept as written.
     """
     parts = F.split(text, "&", -1)
-    tail = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    tail = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1)))
     decoded = F.concat(
-        F.get(parts, 0), F.array_join(F.transform(tail, _decode_piece), "")
+        F.get(parts, 0),
+        F.array_join(F.transform(F.transform(tail, _split_reference), _decode_piece), ""),
     )
     return F.when(text.contains("&"), decoded).otherwise(text)
 

@@ -41,7 +41,7 @@ def setting_values(settings: Column) -> Column:
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-_SPECIAL = r"(?i)^[+-]?(?:nan|inf|infinity)$"
+_SPECIAL = r"(?i)^([+-]?)(nan|inf|infinity)$"
 
 
 def parse_count(value: Column) -> Column:
@@ -52,17 +52,17 @@ def parse_count(value: Column) -> Column:
 def parse_accuracy(value: Column) -> Column:
     """A decimal number (exponent allowed), 'nan' or 'inf' as a float, else null.
 
-    NaN and zero are normalised so that equal values compare equal bit for bit.
+    Other spellings that Java would accept, such as ``1.5f`` or hexadecimal
+    floats, are rejected.
     """
-    special = F.lower(F.regexp_replace(value, r"^\+", ""))
-    parsed = (
+    special = F.lower(F.regexp_extract(value, _SPECIAL, 2))
+    negative = F.regexp_extract(value, _SPECIAL, 1) == "-"
+    infinity = F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
+    return (
         F.when(value.rlike(_DECIMAL), value.try_cast("float"))
-        .when(special.rlike(r"^nan$|^-nan$"), F.lit(float("nan")).cast("float"))
-        .when(special.rlike(r"^inf"), F.lit(float("inf")).cast("float"))
-        .when(special.rlike(r"^-inf"), F.lit(float("-inf")).cast("float"))
+        .when(special == "nan", F.lit(float("nan")).cast("float"))
+        .when(special != "", infinity.cast("float"))
     )
-    parsed = F.when(value.rlike(_DECIMAL) | value.rlike(_SPECIAL), parsed)
-    return F.when(parsed == 0, F.lit(0.0).cast("float")).otherwise(parsed)
 
 
 def typed_metrics(values: Column) -> list[Column]:

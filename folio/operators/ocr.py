@@ -54,72 +54,88 @@ def _identity(corpus: DataFrame) -> list[str]:
     return ["file_name", "modified_at"] if "modified_at" in corpus.columns else ["file_name"]
 
 
+def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    # Evaluate ``exprs`` exactly once per row. Wrapping them in a one-element
+    # generator stops the optimizer from inlining them into every later
+    # reference (a pushed-down filter would otherwise copy the whole regex
+    # chain into its condition, once per use).
+    fields = [e.alias(n) for n, e in exprs.items()]
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def parse_pages(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Every non-empty file with its format, settings, values and metrics.
 
-    Columns added: ``format``, ``has_settings``, ``settings`` (the raw text of
-    the first settings element of the first OCR step), ``values``, the nine
-    typed metrics, ``valid`` and ``reason`` (why a file with settings has no
-    metrics row). ``content`` is dropped. Unused columns are pruned by
-    Catalyst, so a query that needs only ``format`` never extracts settings.
-    Files with empty content are skipped unless ``keep_empty``; kept, they have
-    a null format and are never valid.
+    Columns added: ``format``, ``has_settings``, ``settings`` (the text of the
+    first settings element of the first OCR step), ``values``, the nine typed
+    metrics, ``valid`` and ``reason`` (why a file with settings has no metrics
+    row). ``content`` is dropped after the first stage, so nothing after it
+    carries the file body. Files with empty content are skipped unless
+    ``keep_empty``; kept, they have a null format and are never valid.
     """
     keep = [c for c in corpus.columns if c != "content"]
     name = F.col("file_name")
-    nonempty = F.length("content") > 0
+    content = F.col("content")
+    nonempty = F.length(content) > 0
     source = corpus if keep_empty else corpus.where(nonempty)
-    step1 = source.select(
-        *keep,
+
+    # Stage 1: everything that reads the file body. Comments are removed once;
+    # only the body of the first OCR step travels on.
+    by_name = (
         F.when(~nonempty, F.lit(None).cast("string"))
         .when(~name.contains(".xml"), F.lit(OTHER))
         .when(name.contains("_mets.xml"), F.lit(METS))
-        .alias("_by_name"),
-        F.when(is_data_file(name), strip_comments(F.col("content"))).alias("_markup"),
-        nonempty.alias("_nonempty"),
     )
-    markup = F.col("_markup")
-    step2 = step1.select(
+    markup = source.select(
         *keep,
-        F.when(~F.col("_nonempty"), F.lit(None).cast("string")).otherwise(F.coalesce(
-            F.col("_by_name"),
-            F.when(has_element(markup, STEP_TAG), F.lit(ALTO))
-            .when(has_element(markup, BL_TAG), F.lit(BL_NEWSPAPER))
-            .otherwise(F.lit(OTHER)),
-        )).alias("format"),
-        "_markup",
+        by_name.alias("_by_name"),
+        nonempty.alias("_nonempty"),
+        F.when(is_data_file(name), strip_comments(content)).alias("_markup"),
     )
-    step3 = step2.select(
-        *keep,
-        "format",
-        F.when(F.col("format") == ALTO, first_element_body(markup, STEP_TAG)).alias("_step"),
+    body = F.col("_markup")
+    is_alto = F.col("_by_name").isNull() & F.col("_nonempty") & has_element(body, STEP_TAG)
+    fmt = F.when(F.col("_nonempty"), F.coalesce(
+        F.col("_by_name"),
+        F.when(is_alto, F.lit(ALTO))
+        .when(has_element(body, BL_TAG), F.lit(BL_NEWSPAPER))
+        .otherwise(F.lit(OTHER)),
+    ))
+    stage1 = _once(
+        markup,
+        keep,
+        format=fmt,
+        _step=F.when(is_alto, first_element_body(body, STEP_TAG)),
     )
+
+    # Stage 2: the settings element of the first step, as text.
     step = F.col("_step")
-    step4 = step3.select(
-        *keep,
-        "format",
-        ((F.col("format") == ALTO) & F.coalesce(has_element(step, SETTINGS_TAG), F.lit(False))).alias(
-            "has_settings"
-        ),
-        "_step",
+    has_settings = (F.col("format") == ALTO) & F.coalesce(
+        has_element(step, SETTINGS_TAG), F.lit(False)
     )
-    step5 = step4.select(
-        *keep,
-        "format",
-        "has_settings",
-        F.when(
-            F.col("has_settings"), element_text(first_element_body(step, SETTINGS_TAG))
-        ).alias("settings"),
+    stage2 = _once(
+        stage1,
+        keep + ["format"],
+        has_settings=has_settings,
+        _settings_markup=F.when(has_settings, first_element_body(step, SETTINGS_TAG)),
     )
-    step6 = step5.select(
-        *keep,
-        "format",
-        "has_settings",
-        "settings",
-        F.when(F.col("has_settings"), setting_values(F.col("settings"))).alias("values"),
+    stage3 = _once(
+        stage2,
+        keep + ["format", "has_settings"],
+        settings=element_text(F.col("_settings_markup")),
+    )
+
+    # Stage 3: values by position, then typed metrics.
+    stage4 = _once(
+        stage3,
+        keep + ["format", "has_settings", "settings"],
+        values=F.when(F.col("has_settings"), setting_values(F.col("settings"))),
     )
     values = F.col("values")
-    step7 = step6.select("*", *typed_metrics(values))
+    stage5 = _once(
+        stage4,
+        keep + ["format", "has_settings", "settings", "values"],
+        **{n: c for n, c in zip(METRIC_COLUMNS, typed_metrics(values))},
+    )
     all_present = F.lit(True)
     for m in METRIC_COLUMNS:
         all_present = all_present & F.col(m).isNotNull()
@@ -130,7 +146,12 @@ def parse_pages(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
         .when(F.size(values) < 9, F.lit(TOO_FEW_LINES))
         .otherwise(F.lit(BAD_VALUE))
     )
-    return step7.select("*", valid.alias("valid"), reason.alias("reason"))
+    return _once(
+        stage5,
+        keep + ["format", "has_settings", "settings", "values", *METRIC_COLUMNS],
+        valid=F.coalesce(valid, F.lit(False)),
+        reason=reason,
+    )
 
 
 def classify_files(corpus: DataFrame) -> DataFrame:

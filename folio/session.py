@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Many small XML files: charge each file open as 1 MB so that a read
     # partition packs many files instead of one task per file.
     "spark.sql.files.openCostInBytes": str(1 << 20),
