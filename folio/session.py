@@ -35,22 +35,18 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and staged tables.
+    """The cluster-wide folder for checkpoints and staged data.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
-    so staged data lands on storage every executor can reach.
+    It is the session's ``spark.checkpoint.dir``. When the session names
+    none, a ``_checkpoints`` folder inside the warehouse (which every executor
+    reaches, as tables live there) is set as the checkpoint folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            folder = None
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
+        folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if not folder:
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
