@@ -20,6 +20,7 @@ from folio.functions.markup import (
 )
 from folio.functions.settings import setting_values, typed_metrics
 from folio.schemas import METRIC_COLUMNS, METRICS, REPORT_COLUMNS
+from folio.session import shared_folder
 
 ALTO = "alto"
 METS = "mets"
@@ -274,6 +275,14 @@ def _report_input(corpus: DataFrame, extra: list[Column]) -> DataFrame:
     ).dropDuplicates(ident)
 
 
+def report_of_parsed(pages: DataFrame) -> DataFrame:
+    """The census of already parsed files (the output of ``parse_pages``)."""
+    ident = _identity(pages)
+    files = pages.select(*ident, "format", "has_settings", "valid", "reason", *METRIC_COLUMNS)
+    files = files.dropDuplicates(ident)
+    return files.agg(*_report_aggregates()).select(*[F.col(c).cast("bigint") for c in REPORT_COLUMNS])
+
+
 def corpus_report(corpus: DataFrame) -> DataFrame:
     """One-row census of the corpus: files by format and how many yield metrics.
 
@@ -323,3 +332,50 @@ def latest_metrics(corpus: DataFrame) -> DataFrame:
         "v.modified_at",
         *[F.col(f"v.{c}").cast(METRICS[c].dataType).alias(c) for c in METRIC_COLUMNS],
     )
+
+
+def _newest_versions(pages: DataFrame) -> DataFrame:
+    # One row per path: the parse of the delivery with the greatest write time.
+    version = F.struct("modified_at", "valid", *METRIC_COLUMNS)
+    return pages.groupBy("file_name").agg(F.max_by(version, F.col("modified_at")).alias("v")).select(
+        "file_name", "v.*"
+    )
+
+
+def merge_latest(corpus: DataFrame, table: str) -> DataFrame:
+    """Merge delivered files into the keyed table of newest versions at ``table``.
+
+    The table holds, per ``file_name``, the newest delivery seen so far, with
+    ``valid`` false when that delivery yields no metrics (so an older version
+    arriving late cannot bring the path back). Merging is a union with the
+    stored rows and a max by ``modified_at`` per path; the result is
+    checkpointed before it replaces the table, so the table can be read and
+    rewritten in one job, and merging the same files again changes nothing.
+    Returns the merged table.
+    """
+    spark = corpus.sparkSession
+    incoming = _newest_versions(
+        parse_pages(corpus, keep_empty=True).where(F.col("modified_at").isNotNull())
+    )
+    schema = incoming.schema
+    try:
+        stored = spark.read.schema(schema).parquet(table)
+        stored.limit(1).collect()
+        merged = _newest_versions(stored.unionByName(incoming))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        merged = incoming
+    shared_folder(spark)
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def current_metrics(table: DataFrame) -> DataFrame:
+    """The metrics rows of a newest-versions table: one per path, if valid."""
+    return table.where("valid").select(
+        "file_name",
+        "modified_at",
+        *[F.col(c).cast(METRICS[c].dataType).alias(c) for c in METRIC_COLUMNS],
+    )

@@ -14,7 +14,7 @@ from folio.functions.text import shard_key as shard_of
 from folio.functions.text import volume_number as volume_number_of
 from folio.operators import books
 from folio.schemas import CATALOG
-from folio.sources.sinks import write_library
+from folio.sources.sinks import lookup, write_library
 from folio.sources.tables import balance, read_table
 
 CATALOGUE = "book_catalogue"
@@ -157,3 +157,24 @@ def book_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     return ingest(
         spark, catalogue(spark, tables), volume_files(spark, tables), library_location(spark)
     ).select(*CATALOG.names, "number_of_volumes")
+
+
+def library_replace_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the store's tables with one validated load; read metadata back."""
+    book_ingest_job(spark, tables)
+    return spark.table("library.metadata").select(*CATALOG.names, "number_of_volumes")
+
+
+def lookup_books(spark: SparkSession, identifiers, database: str = "library") -> DataFrame:
+    """Stored books with the given identifiers and their stored volume rows.
+
+    Both lookups prune to the buckets of the requested keys; the tables share
+    their bucketing, so the count per book joins without a shuffle.
+    """
+    keys = list(identifiers)
+    meta = lookup(spark, f"{database}.metadata", keys).select("identifier", "title", "number_of_volumes")
+    vols = lookup(spark, f"{database}.volumes", keys).groupBy("identifier").agg(F.count("*").alias("volume_rows"))
+    return meta.join(vols, "identifier", "left").select(
+        "identifier", "title", "number_of_volumes",
+        F.coalesce(F.col("volume_rows"), F.lit(0)).cast("bigint").alias("volume_rows"),
+    )

@@ -22,6 +22,9 @@ from folio.operators.distributions import (
     series_stats,
     value_counts,
 )
+from folio.session import shared_folder
+from folio.sources.files import read_metrics_csv, read_xml_corpus
+from folio.sources.sinks import write_metrics, write_metrics_csv
 from folio.sources.tables import balance, read_table
 
 PAGE_FILES = "page_files"
@@ -149,3 +152,39 @@ def corpus_quality_distributions(spark: SparkSession, tables: str) -> DataFrame:
     """The quality analysis run directly on the extracted metrics."""
     return quality_figures(ocr_metrics(spark, tables))
 
+
+
+def run_ocr_quality(spark: SparkSession, corpus_root: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """The whole OCR-quality job over an XML file tree.
+
+    Reads ``corpus_root/*/*/*/*.xml`` once, classifies and parses every file,
+    and checkpoints the narrow result (no file bodies) in the session's
+    shared folder. From that it writes the distinct metrics rows to
+    ``output`` as Parquet (replacing it, at most 5000 files) and computes the
+    census. Returns ``(metrics read back from output, census row)``.
+    """
+    shared_folder(spark)
+    scanned = balance(read_xml_corpus(spark, corpus_root))
+    parsed = ocr.parse_pages(scanned).drop("settings", "values").checkpoint()
+    write_metrics(ocr.distinct_metrics(ocr.metric_rows(parsed.where("valid"))), output)
+    report = ocr.report_of_parsed(parsed)
+    return spark.read.parquet(output), report
+
+
+def metrics_location(spark: SparkSession, name: str) -> str:
+    """Where the registered writers keep their output: inside the warehouse."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + f"/folio_{name}"
+
+
+def metrics_parquet_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the corpus metrics as Parquet, replacing earlier output; read back."""
+    target = metrics_location(spark, "metrics")
+    write_metrics(ocr_metrics(spark, tables), target)
+    return spark.read.parquet(target)
+
+
+def metrics_csv_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the corpus metrics as the analyst's headed CSV; read back."""
+    target = metrics_location(spark, "metrics_csv")
+    write_metrics_csv(ocr_metrics(spark, tables), target)
+    return read_metrics_csv(spark, target)

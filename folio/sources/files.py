@@ -46,11 +46,13 @@ def read_xml_corpus(spark: SparkSession, root: str, recursive: bool = False) ->
     hidden and zero-byte files are skipped; ``file_name`` is relative to the
     root and ``content`` is the whole file.
     """
-    reader = spark.read.option("wholetext", True)
+    # The whole-text switch must be an argument of text(): as a reader
+    # option it is ignored and files are read line by line.
     if recursive:
-        df = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml").text(root)
+        reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml")
+        df = reader.text(root, wholetext=True)
     else:
-        df = reader.text(f"{root.rstrip('/')}/*/*/*/*.xml")
+        df = spark.read.text(f"{root.rstrip('/')}/*/*/*/*.xml", wholetext=True)
     name = relative_name(spark, root, F.col("_metadata.file_path"))
     out = df.select(name.alias("file_name"), F.col("value").alias("content"))
     return out.where(~F.col("file_name").rlike(_HIDDEN) & (F.length("content") > 0))
@@ -70,7 +72,7 @@ def read_volume_files(spark: SparkSession, root: str) -> DataFrame:
 
     Folder names stay text, so ``0050`` is not read as the number 50.
     """
-    df = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/*/*")
+    df = spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
     rel = relative_name(spark, root, F.col("_metadata.file_path"))
     return df.select(
         F.substring_index(rel, "/", 1).alias("folder"),
