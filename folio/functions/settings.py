@@ -39,9 +39,9 @@ def setting_values(settings: Column) -> Column:
     return F.when(~F.exists(values, lambda v: v.isNull()), values)
 
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-_SPECIAL = r"(?i)^([+-]?)(nan|inf|infinity)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_SPECIAL = r"(?i)^([+-]?)(nan|inf|infinity)\z"
 
 
 def parse_count(value: Column) -> Column:

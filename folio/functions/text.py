@@ -40,7 +40,7 @@ def volume_number(file_name: Column) -> Column:
     middle = F.get(parts, 1)
     return F.coalesce(
         F.when(
-            (F.size(parts) == 3) & middle.rlike(r"^[+-]?[0-9]+$"),
+            (F.size(parts) == 3) & middle.rlike(r"^[+-]?[0-9]+\z"),
             middle.try_cast("int"),
         ),
         F.lit(0),
@@ -49,4 +49,4 @@ def volume_number(file_name: Column) -> Column:
 
 def digits_to_int(c: Column) -> Column:
     """An all-digit string as an integer, leading zeros dropped; else null."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))

@@ -83,7 +83,7 @@ def with_volume_counts(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _is_page(pair: Column) -> Column:
-    return (F.size(pair) == 2) & pair[0].rlike(r"^-?[0-9]+$") & pair[1].isNotNull()
+    return (F.size(pair) == 2) & pair[0].rlike(r"^-?[0-9]+\z") & pair[1].isNotNull()
 
 
 def volume_pages(content: Column, strict: bool, label: Column | None = None) -> Column:
@@ -183,7 +183,7 @@ def orphan_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     expanded = unmatched.select(
         "path",
-        F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))),
+        F.explode(F.transform(F.sequence(F.lit(0), F.length(name)),
                               lambda n: F.substring(name, 1, n))).alias("_prefix"),
     )
     claimed = (
@@ -203,7 +203,7 @@ def volume_check(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """
     books = catalog.dropDuplicates(["identifier"]).select("identifier", "pdf")
     keys = F.filter(F.map_keys(F.coalesce(F.col("pdf"), F.create_map().cast("map<string,string>"))),
-                    lambda k: k.rlike(r"^[0-9]+$"))
+                    lambda k: k.rlike(r"^[0-9]+\z"))
     pdf = books.select(
         "identifier",
         F.array_sort(F.array_distinct(F.transform(keys, lambda k: k.try_cast("int")))).alias("pdf_volumes"),
@@ -280,7 +280,7 @@ def illustrated_page_check(catalog: DataFrame, files: DataFrame, volume_files: D
 def catalogue_problems(catalog: DataFrame) -> DataFrame:
     """Identifiers that are not nine ASCII digits or occur on several rows."""
     counts = catalog.groupBy("identifier").agg(F.count("*").alias("catalogue_rows"))
-    bad = ~F.coalesce(F.col("identifier").rlike(r"^[0-9]{9}$"), F.lit(False))
+    bad = ~F.coalesce(F.col("identifier").rlike(r"^[0-9]{9}\z"), F.lit(False))
     return counts.select(
         "identifier",
         "catalogue_rows",
