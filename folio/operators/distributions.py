@@ -5,7 +5,9 @@ newspaper title, or one named measurement after an unpivot). Every statistic
 is computed for all series at once, as distributed aggregations:
 
 * Rows are first reduced to value counts ``(keys, x, c)``, so later steps move
-  one row per distinct value, never one per input row.
+  one row per distinct value, never one per input row. The counts are
+  checkpointed once: every later statistic (count, range, deviation, ranks,
+  bins, curves) reads them, and the input is scanned and parsed only once.
 * Exact quantiles come from global ranks. Value counts are range-partitioned
   on ``(keys, x)``, so one series with very many distinct values is spread
   over many tasks; each task ranks its slice and adds the counts of the slices
@@ -35,6 +37,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.session import shared_folder
+
 MAX_BINS = 50
 GRID_POINTS = 100
 
@@ -50,14 +54,32 @@ def value_counts(values: DataFrame, keys: list[str]) -> DataFrame:
     return values.groupBy(*keys, "x").agg(F.count("*").alias("c"))
 
 
-def series_stats(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Per series: ``n``, ``lo_x``, ``hi_x`` and the sample standard deviation."""
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n"),
+def staged_counts(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Value counts, checkpointed so that several statistics can share them."""
+    shared_folder(values.sparkSession)
+    return value_counts(values, keys).checkpoint()
+
+
+def series_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per series: ``n``, ``lo_x``, ``hi_x`` and the sample standard deviation.
+
+    Computed from value counts in two passes (mean, then squared deviations),
+    which is as accurate as a one-pass deviation over the rows.
+    """
+    first = counts.groupBy(*keys).agg(
+        F.sum("c").alias("n"),
         F.min("x").alias("lo_x"),
         F.max("x").alias("hi_x"),
-        F.stddev_samp("x").alias("sd"),
+        (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("_mean"),
+    )
+    dev = F.col("x") - F.col("_mean")
+    spread = (
+        counts.join(first.select(*keys, "_mean"), keys)
+        .groupBy(*keys)
+        .agg(F.sum(F.col("c") * dev * dev).alias("_ss"))
     )
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    return first.join(spread, keys).select(*keys, "n", "lo_x", "hi_x", sd.alias("sd"))
 
 
 def ranked_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,13 +146,16 @@ def exact_quantiles(
 def approx_quantiles(
     values: DataFrame, keys: list[str], probs: dict[str, float], accuracy: int = 10000
 ) -> DataFrame:
-    """Quantiles from a mergeable sketch: each is a data value whose rank is
-    within ``n / accuracy`` of the exact one. Memory per series is bounded by
-    ``accuracy``, whatever the number of rows."""
+    """Quantiles from a mergeable sketch, with the exact count ``n``.
+
+    Each quantile is a data value whose rank is within ``n / accuracy`` of the
+    exact one. Memory per series is bounded by ``accuracy``, whatever the
+    number of rows, and the sketches merge map-side like any aggregate.
+    """
     names = list(probs)
     q = F.percentile_approx("x", [probs[n] for n in names], accuracy)
-    return values.groupBy(*keys).agg(q.alias("_q")).select(
-        *keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+    return values.groupBy(*keys).agg(F.count("*").alias("n"), q.alias("_q")).select(
+        *keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
     )
 
 
@@ -185,24 +210,28 @@ def histogram_from(
     )
 
 
+def histogram_of_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Histogram of every series given its value counts."""
+    stats = series_stats(counts, keys)
+    quartiles = exact_quantiles(counts, stats, keys, {"q1": 0.25, "q3": 0.75})
+    return histogram_from(counts, stats, quartiles, keys)
+
+
 def histogram(values: DataFrame, keys: list[str]) -> DataFrame:
     """Histogram of ``(keys, x)`` rows with exact interpolated quartiles.
 
     Returns ``(keys, bin, lo, hi, count, density)``; series without values
     give no rows.
     """
-    counts = value_counts(values, keys)
-    stats = series_stats(values, keys)
-    quartiles = exact_quantiles(counts, stats, keys, {"q1": 0.25, "q3": 0.75})
-    return histogram_from(counts, stats, quartiles, keys)
+    return histogram_of_counts(staged_counts(values, keys), keys)
 
 
 def approx_histogram(values: DataFrame, keys: list[str], accuracy: int = 10000) -> DataFrame:
     """As ``histogram``, with quartiles from a sketch whose rank error is at
     most ``n / accuracy``; count, range and bins stay exact."""
-    counts = value_counts(values, keys)
-    stats = series_stats(values, keys)
-    quartiles = approx_quantiles(values, keys, {"q1": 0.25, "q3": 0.75}, accuracy)
+    counts = staged_counts(values, keys)
+    stats = series_stats(counts, keys)
+    quartiles = approx_quantiles(values, keys, {"q1": 0.25, "q3": 0.75}, accuracy).drop("n")
     return histogram_from(counts, stats, quartiles, keys)
 
 
@@ -212,8 +241,12 @@ def density(values: DataFrame, keys: list[str], points: int = GRID_POINTS) -> Da
     Returns ``(keys, point, x, density)``. Each distinct value is weighted by
     its count, so the work is distinct values times grid points.
     """
-    counts = value_counts(values, keys)
-    stats = series_stats(values, keys).where((F.col("n") >= 2) & (F.col("sd") > 0))
+    return density_of_counts(staged_counts(values, keys), keys, points)
+
+
+def density_of_counts(counts: DataFrame, keys: list[str], points: int = GRID_POINTS) -> DataFrame:
+    """The density curves of every series given its value counts."""
+    stats = series_stats(counts, keys).where((F.col("n") >= 2) & (F.col("sd") > 0))
     h = F.col("sd") * F.pow(F.col("n"), F.lit(-0.2))
     params = stats.select(*keys, "n", h.alias("h"), "lo_x", "hi_x")
     start = F.col("lo_x") - 3 * F.col("h")
@@ -249,14 +282,15 @@ def distribution(values: DataFrame, keys: list[str]) -> DataFrame:
     (position = bin, x = bin midpoint) or ``curve`` (position = grid point,
     x = grid value).
     """
-    hist = histogram(values, keys).select(
+    counts = staged_counts(values, keys)
+    hist = histogram_of_counts(counts, keys).select(
         *keys,
         F.lit("histogram").alias("kind"),
         F.col("bin").alias("position"),
         ((F.col("lo") + F.col("hi")) / 2).alias("x"),
         "density",
     )
-    curve = density(values, keys).select(
+    curve = density_of_counts(counts, keys).select(
         *keys, F.lit("curve").alias("kind"), F.col("point").alias("position"), "x", "density"
     )
     return hist.unionByName(curve)

@@ -20,7 +20,6 @@ from folio.operators.distributions import (
     finite_values,
     histogram,
     series_stats,
-    value_counts,
 )
 from folio.session import shared_folder
 from folio.sources.files import read_metrics_csv, read_xml_corpus
@@ -106,15 +105,18 @@ def accuracy_by_title_year(spark: SparkSession, tables: str) -> DataFrame:
     """Pages, rated pages, mean and exact median accuracy per title and year."""
     rows = _title_accuracy(spark, tables, with_year=True)
     keys = ["title", "year"]
-    rated = F.col("acc").isNotNull() & ~F.isnan("acc")
-    summary = rows.groupBy(*keys).agg(
-        F.count("*").alias("pages"),
-        F.count_if(rated).alias("rated_pages"),
-        F.avg(F.when(rated, F.col("acc"))).alias("mean_accuracy"),
+    # One pass over the metrics: counts per (title, year, accuracy), unrated
+    # values included, shared by the summary and the exact median.
+    shared_folder(spark)
+    everything = rows.groupBy(*keys, F.col("acc").alias("x")).agg(F.count("*").alias("c")).checkpoint()
+    rated = F.col("x").isNotNull() & ~F.isnan("x")
+    summary = everything.groupBy(*keys).agg(
+        F.sum("c").alias("pages"),
+        F.sum(F.when(rated, F.col("c")).otherwise(F.lit(0))).alias("rated_pages"),
+        (F.sum(F.when(rated, F.col("c") * F.col("x"))) / F.sum(F.when(rated, F.col("c")))).alias("mean_accuracy"),
     )
-    values = finite_values(rows, keys, F.col("acc"))
-    counts = value_counts(values, keys)
-    stats = series_stats(values, keys)
+    counts = everything.where(rated)
+    stats = series_stats(counts, keys)
     medians = exact_quantiles(counts, stats, keys, {"median_accuracy": 0.5})
     return summary.join(medians, keys, "left").select(
         *keys,
@@ -128,9 +130,7 @@ def accuracy_by_title_year(spark: SparkSession, tables: str) -> DataFrame:
 def accuracy_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Sketch quartiles of accuracy per title, with the exact value count."""
     values = finite_values(_title_accuracy(spark, tables, False), ["title"], F.col("acc"))
-    quartiles = approx_quantiles(values, ["title"], {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    counts = values.groupBy("title").agg(F.count("*").alias("n"))
-    return counts.join(quartiles, "title").select("title", "n", "q25", "q50", "q75")
+    return approx_quantiles(values, ["title"], {"q25": 0.25, "q50": 0.5, "q75": 0.75})
 
 
 def _title_series(spark: SparkSession, tables: str) -> DataFrame:

@@ -278,8 +278,9 @@ def test_exact_quantiles_spread_over_slices(spark):
     xs = list(range(1, 1001))
     df = spark.createDataFrame([("s", float(x)) for x in xs], "series string, x double")
     vals = distributions.finite_values(df, ["series"], F.col("x"))
+    counts = distributions.value_counts(vals, ["series"])
     q = distributions.exact_quantiles(
-        distributions.value_counts(vals, ["series"]), distributions.series_stats(vals, ["series"]), ["series"],
+        counts, distributions.series_stats(counts, ["series"]), ["series"],
         {"q1": 0.25, "med": 0.5, "q3": 0.75},
     ).collect()[0]
     assert (q.q1, q.med, q.q3) == tuple(np.percentile(xs, [25, 50, 75]))
