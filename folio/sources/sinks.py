@@ -72,7 +72,7 @@ def write_metrics_csv(metrics: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
         .csv(path)
     )
 
