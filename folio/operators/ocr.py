@@ -76,9 +76,13 @@ def parse_pages(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     keep = [c for c in corpus.columns if c != "content"]
     name = F.col("file_name")
-    content = F.col("content")
+    # The body is evaluated once even when it is itself an expression (a
+    # rendered or decoded file): the filter and the lookups below refer to it
+    # several times.
+    bodies = _once(corpus, keep, _body=F.col("content"))
+    content = F.col("_body")
     nonempty = F.length(content) > 0
-    source = corpus if keep_empty else corpus.where(nonempty)
+    source = bodies if keep_empty else bodies.where(nonempty)
 
     # Stage 1: everything that reads the file body. Comments are removed once;
     # only the body of the first OCR step travels on.
