@@ -383,3 +383,40 @@ def current_metrics(table: DataFrame) -> DataFrame:
         "modified_at",
         *[F.col(c).cast(METRICS[c].dataType).alias(c) for c in METRIC_COLUMNS],
     )
+
+
+def issue_of(file_name: Column) -> Column:
+    """The issue folder of a page path: its first three components."""
+    return F.substring_index(file_name, "/", 3)
+
+
+def issue_coverage(corpus: DataFrame) -> DataFrame:
+    """Per issue folder: delivered files, ALTO pages, pages with metrics and
+    their mean accuracy, to find issues that were scanned but not recognised.
+
+    Deliveries are counted once each, as in the census; ``coverage`` is the
+    share of ALTO pages that yield a metrics row, null without ALTO pages.
+    Accuracy is taken as a double rounded to one decimal, NaN left out.
+    """
+    ident = _identity(corpus)
+    files = parse_pages(corpus).select(
+        *ident, issue_of(F.col("file_name")).alias("issue"), "format", "valid", "predicted_word_accuracy"
+    ).dropDuplicates(ident)
+    acc = F.round(F.col("predicted_word_accuracy").cast("double"), 1)
+    rated = F.col("valid") & acc.isNotNull() & ~F.isnan(acc)
+    alto = F.count_if(F.col("format") == ALTO)
+    with_metrics = F.count_if(F.col("valid"))
+    return files.groupBy("issue").agg(
+        F.count("*").alias("files"),
+        alto.alias("alto_pages"),
+        with_metrics.alias("metrics_pages"),
+        F.avg(F.when(rated, acc)).alias("mean_accuracy"),
+    ).select(
+        title_of(F.col("issue")).alias("title"),
+        "issue",
+        F.col("files").cast("bigint"),
+        F.col("alto_pages").cast("bigint"),
+        F.col("metrics_pages").cast("bigint"),
+        F.when(F.col("alto_pages") > 0, F.col("metrics_pages") / F.col("alto_pages")).alias("coverage"),
+        "mean_accuracy",
+    )

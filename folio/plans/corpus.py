@@ -188,3 +188,8 @@ def metrics_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     target = metrics_location(spark, "metrics_csv")
     write_metrics_csv(ocr_metrics(spark, tables), target)
     return read_metrics_csv(spark, target)
+
+
+def ocr_issue_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per newspaper issue: files, ALTO pages, pages with metrics, accuracy."""
+    return ocr.issue_coverage(page_files(spark, tables))

@@ -100,3 +100,26 @@ def test_report_by_title_sums_to_report(spark, case):
         assert sum(r[col] for r in rows) == value
     for r in rows:
         assert r["total_files"] == r["alto_files"] + r["mets_files"] + r["bl_newspaper_files"] + r["other_files"]
+
+
+def test_issue_coverage(spark, case):
+    path, parsed = case
+    want = {}
+    for f, p in parsed:
+        issue = "/".join(f["file_name"].split("/")[:3])
+        w = want.setdefault(issue, {"files": 0, "alto": 0, "valid": 0, "acc": []})
+        w["files"] += 1
+        w["alto"] += p["format"] == "alto"
+        w["valid"] += bool(p["valid"])
+        if p["valid"] and p["predicted_word_accuracy"] == p["predicted_word_accuracy"]:
+            w["acc"].append(round(p["predicted_word_accuracy"], 1))
+    got = {r.issue: r for r in corpus.ocr_issue_coverage(spark, path).collect()}
+    assert set(got) == set(want)
+    for issue, w in want.items():
+        r = got[issue]
+        assert (r.files, r.alto_pages, r.metrics_pages) == (w["files"], w["alto"], w["valid"])
+        assert r.title == issue.split("/")[0]
+        if w["acc"]:
+            assert abs(r.mean_accuracy - sum(w["acc"]) / len(w["acc"])) < 1e-9
+        else:
+            assert r.mean_accuracy is None
