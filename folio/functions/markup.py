@@ -8,6 +8,8 @@ higher-order function, so it runs inside the JVM, per row, with no Python.
 
 from __future__ import annotations
 
+import html.entities
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,15 +47,17 @@ def first_element_body(content: Column, name: str) -> Column:
     return F.regexp_extract(content, _element_pattern(name), 1)
 
 
-# Named references decoded in element text, as name and character.
-NAMED_ENTITIES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "nbsp": " ",
-}
+# Named references decoded in element text: the HTML 4 entity names of
+# Python's standard library, plus XML's ``apos``.
+NAMED_ENTITIES = {name: chr(cp) for name, cp in html.entities.name2codepoint.items()}
+NAMED_ENTITIES["apos"] = "'"
+
+
+def _entity_map() -> Column:
+    pairs = []
+    for name, char in sorted(NAMED_ENTITIES.items()):
+        pairs += [F.lit(name), F.lit(char)]
+    return F.create_map(*pairs)
 
 
 def _code_point_char(cp: Column) -> Column:
@@ -75,10 +79,7 @@ def _decode_piece(split: Column) -> Column:
     ref = split["ref"]
     piece = split["piece"]
     rest = F.substring(piece, F.length(ref) + 2, 1 << 30)
-    named = None
-    for name, char in NAMED_ENTITIES.items():
-        cond = ref == name
-        named = F.when(cond, F.lit(char)) if named is None else named.when(cond, F.lit(char))
+    named = F.try_element_at(_entity_map(), ref)
     hex_cp = F.conv(F.substring(ref, 3, 8), 16, 10).try_cast("bigint")
     dec_cp = F.substring(ref, 2, 8).try_cast("bigint")
     number = F.when(ref.startswith("#x") | ref.startswith("#X"), hex_cp).otherwise(dec_cp)

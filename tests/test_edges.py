@@ -41,7 +41,7 @@ FILES = {
     "t/1/a/na.xml": alto("<processingStepSettings>" + TEN.replace("1200", "n/a") + "</processingStepSettings>"),
     "t/1/a/comma.xml": alto("<processingStepSettings>" + TEN.replace("1200", "1,000") + "</processingStepSettings>"),
     "t/1/a/nan.xml": alto("<processingStepSettings>" + TEN.replace("82.5", "nan") + "</processingStepSettings>"),
-    "t/1/a/entity.xml": alto("<processingStepSettings>" + TEN.replace("scans/", "a&amp;b&lt;&#65;&#x42;/") + "</processingStepSettings>"),
+    "t/1/a/entity.xml": alto("<processingStepSettings>" + TEN.replace("scans/", "a&amp;b&lt;&#65;&#x42;&eacute;&nosuch;/") + "</processingStepSettings>"),
     "t/1/a/empty_settings.xml": alto("<processingStepSettings></processingStepSettings>"),
     "t/1/a/self_closed.xml": alto("<processingStepSettings/>"),
     "t/1/a/no_settings.xml": alto("<processingDateTime>2016</processingDateTime>"),
@@ -98,7 +98,7 @@ def test_named_cases(spark, corpus):
     assert got["t/1/a/second_step.xml"].has_settings is False
     assert got["t/1/a/comment.xml"].has_settings is False
     assert got["t/1/a/self_closed.xml"].settings == ""
-    assert got["t/1/a/entity.xml"]["values"][9] == "a&b<AB/page_0001.tif"
+    assert got["t/1/a/entity.xml"]["values"][9] == "a&b<AB\u00e9&nosuch;/page_0001.tif"
     for case in ("upper", "truncated", "crlf", "indented", "nine", "nan", "plain", "more_suspicious"):
         assert got[f"t/1/a/{case}.xml"].valid, case
     assert got["t/1/a/blank_line.xml"].reason == "missing_separator"
