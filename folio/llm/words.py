@@ -29,8 +29,12 @@ ALPHANUMERIC[[*b"0123456789", *range(ord("a"), ord("z") + 1), *range(ord("A"), o
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)  # odd, and 3 modulo 8, so that its powers differ in high bits
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+EXACT = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+"""Byte codes that tell A-Z from a-z."""
+
+FOLDED = EXACT.copy()
+FOLDED[ord("A") : ord("Z") + 1] = EXACT[ord("a") : ord("z") + 1]
+"""Byte codes that don't."""
 
 
 class Words(NamedTuple):
@@ -86,8 +90,16 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE) -> Words:
-    """Words of a run of texts, with a 64-bit hash each; words never span texts."""
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = FOLDED) -> np.ndarray:
+    """64-bit hashes of spans of bytes; equal spans hash alike wherever they stand."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * _power("up", _BASE, len(data)), out=sums[1:])
+    hashes = (sums[end] - sums[start]) * _power("down", _INVERSE, len(data) + 1)[start]
+    return mix(hashes + (end - start).astype(np.uint64))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes of the words of a run of texts, and the bytes after them."""
     inside = kind[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -97,11 +109,13 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SP
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] |= inside[edges]
     ends[edges - 1] |= inside[edges - 1]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power("up", _BASE, len(data)), out=sums[1:])
-    hashes = (sums[end] - sums[start]) * _power("down", _INVERSE, len(data) + 1)[start]
-    return Words(mix(hashes + (end - start).astype(np.uint64)), start, end, np.searchsorted(start, offsets), data)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE) -> Words:
+    """Words of a run of texts, with a 64-bit hash each; words never span texts."""
+    start, end = word_spans(data, offsets, kind)
+    return Words(span_hashes(data, start, end), start, end, np.searchsorted(start, offsets), data)
 
 
 def hash_word(word: str) -> np.uint64:
