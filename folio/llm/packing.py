@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, compress, count, repeat
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from folio.llm.words import EXACT, span_hashes, text_runs, word_spans
+from folio.llm.words import EXACT, RUN_BYTES, span_hashes, text_runs, word_spans
 from folio.sources.tables import read_table
 
 # White space outside the ASCII set: a token may join it with the spaces after it.
@@ -25,6 +26,40 @@ _OTHER_SPACE = re.compile(
 _PLAIN = re.compile(r" [^\s\u180e]+")
 
 
+class HashIndex:
+    """Numbers distinct 64-bit hashes in the order they are added, in flat arrays."""
+
+    def __init__(self, most: int):
+        self.size = 0
+        self._keys = np.zeros(1 << (2 * most - 1).bit_length(), np.uint64)  # at most half full; 0 marks a free slot
+        self._numbers = np.zeros(len(self._keys), np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        mask = np.uint64(len(self._keys) - 1)
+        found = np.full(len(hashes), -1, np.int64)
+        slots, left = hashes & mask, np.arange(len(hashes))
+        while len(left):
+            keys = self._keys[slots]
+            same = keys == hashes[left]
+            found[left[same]] = self._numbers[slots[same]]
+            on = ~same & (keys != 0)
+            slots, left = (slots[on] + np.uint64(1)) & mask, left[on]
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number hashes that aren't in the index yet."""
+        mask = np.uint64(len(self._keys) - 1)
+        slots, left = hashes & mask, np.arange(len(hashes))
+        while len(left):
+            free = self._keys[slots] == 0
+            self._keys[slots[free]] = hashes[left[free]]  # of several for one slot the last stays
+            placed = self._keys[slots] == hashes[left]
+            self._numbers[slots[placed]] = self.size + left[placed]
+            slots, left = (slots[~placed] + np.uint64(1)) & mask, left[~placed]
+        self.size += len(hashes)
+
+
 class WordwiseTokenizer:
     """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
 
@@ -42,8 +77,8 @@ class WordwiseTokenizer:
         self._remember = remember
         self._forget()
 
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+    def _forget(self, words: int = RUN_BYTES) -> None:
+        self._known = HashIndex(self._remember + words)
         self._edges = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
@@ -58,7 +93,7 @@ class WordwiseTokenizer:
         first = np.flatnonzero(self._after_space[ids[:of_words]])
         sizes = np.fromiter(map(len, encoded[len(texts) :]), np.int64, len(others))
         edges = np.concatenate([first, of_words + np.cumsum(sizes) - sizes, [len(ids)]])
-        self._known.update(zip(np.concatenate([hashes[plain], hashes[~plain]]).tolist(), count(len(self._known))))
+        self._known.add(np.concatenate([hashes[plain], hashes[~plain]]))
         self._edges = np.concatenate([self._edges, self._edges[-1] + edges[1:]])
         self._ids = np.concatenate([self._ids, ids])
 
@@ -72,28 +107,34 @@ class WordwiseTokenizer:
         cuts = np.flatnonzero(cut)
         start, end = cuts[:-1], cuts[1:]
         hashes = span_hashes(data, start, end, EXACT)
-        if len(self._known) > self._remember:
-            self._forget()
+        if self._known.size > self._remember or len(cuts) > RUN_BYTES:  # one very long text may hold more words
+            self._forget(len(cuts))
         order = np.argsort(hashes)
         new = np.ones(len(hashes), bool)
         new[1:] = hashes[order][1:] != hashes[order][:-1]
         where = order[new]  # a place of each distinct piece
-        known = self._find(hashes[where])
+        known = self._known.find(hashes[where])
         missing = where[known < 0]
         if len(missing):
             spans = zip(start[missing].tolist(), end[missing].tolist())
             self._learn(hashes[missing], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-            known[known < 0] = self._find(hashes[missing])
+            known[known < 0] = self._known.find(hashes[missing])
         at = np.empty(len(hashes), np.int64)
         at[order] = np.repeat(known, np.diff(np.append(np.flatnonzero(new), len(hashes))))
         first = self._edges[at]
         size = self._edges[at + 1] - first
         stop = np.cumsum(size)
-        ids = self._ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(first - (stop - size), size)]
+        place = np.repeat((first - (stop - size)).astype(np.int32), size)
+        place += np.arange(len(place), dtype=np.int32)
+        ids = self._ids[place]
         return ids, np.concatenate([[0], stop])[np.searchsorted(cuts, offsets)]
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(self._known.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordwiseTokenizer:
+    """The tokenizer of this worker process; later tasks profit from the words it has seen."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return WordwiseTokenizer(path)
 
 
 class SumOfSquaresPacker:
@@ -175,7 +216,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordwiseTokenizer(tokenizer), SumOfSquaresPacker(window)
+        encoder, packer = worker_tokenizer(tokenizer), SumOfSquaresPacker(window)
         sequence = TaskContext.get().partitionId() << 36
         ending = np.array([end_id], np.uint32)
         kept: pa.DataType | None = None
