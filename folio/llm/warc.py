@@ -51,8 +51,12 @@ def _record(kind: str, page: str, url: str, date: str, size: int, digest: str, p
 
 def _dictionary(pages: DataFrame, html: str, sample: int, size: int) -> bytes:
     """A dictionary trained on at most ``sample`` pages of moderate length."""
-    fair = pages.where(F.octet_length(html).between(1, 1 << 17)).select(F.encode(html, "UTF-8").alias("html"))
-    samples = [bytes(r["html"]) for r in fair.orderBy(F.xxhash64("html")).limit(sample).collect()]
+    fair = pages.where(F.octet_length(html).between(1, 1 << 17)).select(
+        F.encode(html, "UTF-8").alias("html"), F.xxhash64(html).alias("draw")
+    )
+    # The draw is made on hashes alone, so that tasks don't send pages that lose it.
+    drawn = [r["draw"] for r in fair.select("draw").distinct().orderBy("draw").limit(sample).collect()]
+    samples = sorted({bytes(r["html"]) for r in fair.where(F.col("draw").isin(drawn)).distinct().collect()})
     blank = _record("response", "0", "https://", "2000-01-01T00:00:00Z", 0, "", b"", None)
     if len(samples) < 50:  # too few to train on: their text itself serves
         return (b"".join(samples) + blank)[-size:]
