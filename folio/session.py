@@ -50,3 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself, in whatever store it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
