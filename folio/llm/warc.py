@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.session import shared_folder
+from folio.session import remove_folder, shared_folder
 from folio.sources.tables import read_table
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -263,6 +263,5 @@ def page_archive_records(spark: SparkSession, tables: str) -> DataFrame:
         F.col("refers_to").cast(kind).alias("refers_to"),
         "url",
     ).checkpoint()
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    remove_folder(spark, folder)
     return records
