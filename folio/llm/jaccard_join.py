@@ -32,8 +32,12 @@ _FREQUENT = 500_000  # shingles that are told apart by frequency
 _FILTER_WORDS = 1 << 17  # of 64 bits, to recognise sets that met another
 
 
+# A shingle's hash has 52 bits, so that its text's place in a run (below RUN_TEXTS) fits before it: one plain sort does.
+_PLACE, _CUT, _MASK = np.uint64(52), np.uint64(12), np.uint64((1 << 52) - 1)
+
+
 class Shingles(NamedTuple):
-    """Distinct shingles of a run of texts, in order of text and hash."""
+    """Distinct shingles of a run of texts, in order of text and 52-bit hash."""
 
     hashes: np.ndarray
     text: np.ndarray
@@ -55,11 +59,9 @@ def shingle_runs(column: pa.Array, size: int) -> Iterator[tuple[int, Shingles]]:
                 short = number[of] == n
                 hashes = np.concatenate([hashes, mix(whole[short] + np.uint64(n))])
                 text = np.concatenate([text, of[short]])
-        order = np.lexsort((hashes, text))
-        hashes, text = hashes[order], text[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-        hashes, text = hashes[new], text[new]
+        keys = np.sort(text.astype(np.uint64) << _PLACE | hashes >> _CUT)
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+        hashes, text = keys & _MASK, (keys >> _PLACE).astype(np.int64)
         first = np.searchsorted(text, np.arange(len(number) + 1))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
         sets = mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
@@ -90,7 +92,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
                 )
 
     counts = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    ranked = counts.select("shingle", F.floor(F.log2("n") * 4).cast("int").alias("rank")).checkpoint()
+    ranked = counts.select("shingle", F.least(F.floor(F.log2("n") * 3), F.lit(126)).cast("int").alias("rank")).checkpoint()
     # Whole ranks from the top, as far as the bound reaches.
     least, room = 1 << 30, _FREQUENT
     for r in sorted(ranked.groupBy("rank").count().collect(), reverse=True):
@@ -119,48 +121,84 @@ def _first_shingles(docs: DataFrame, text: str, size: int, p: int, q: int) -> Da
                     rank = np.where(common[at] == s.hashes, ranks[at] + 1, 0)
                 once = np.zeros(len(n), bool)
                 once[np.unique(s.sets, return_index=True)[1]] = True
-                order = np.lexsort((s.hashes, rank, s.text))
-                place = np.arange(len(order)) - s.first[s.text]
+                # Rank and 45 bits of the hash name a shingle here; should two share a name, their sets merely meet in vain.
+                names = np.sort(s.text.astype(np.uint64) << _PLACE | rank.astype(np.uint64) << np.uint64(45) | s.hashes >> np.uint64(7))
+                place = np.arange(len(names)) - s.first[s.text]
                 own = n[s.text]
                 use = (place <= own - (p * own + q - 1) // q) & once[s.text]
                 own, place = own[use], place[use]
-                columns = [_signed(s.hashes[order][use]), _signed(s.sets[s.text[use]]), pa.array(own)]
+                columns = [_signed(names[use] & _MASK), _signed(s.sets[s.text[use]]), pa.array(own)]
                 columns.append(pa.array((own - place) * (p + q) // p - own))
                 yield pa.RecordBatch.from_arrays(columns, ["shingle", "set", "n", "reach"])
 
     return docs.select(text).mapInArrow(pick, "shingle long, set long, n long, reach long")
 
 
-def link_sets(sets: list[np.ndarray], p: int, q: int, side: np.ndarray | None = None) -> np.ndarray:
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of hashed bits for every set: bit h modulo _BITS for each shingle h."""
+    bits = np.zeros((len(sets), _BITS), bool)
+    bits[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets) & np.uint64(_BITS - 1)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _able(one: np.ndarray, two: np.ndarray, n: np.ndarray, m: np.ndarray, p: int, q: int) -> np.ndarray:
+    """By how much the greatest overlap that the bits of sets of n and m shingles allow exceeds the least needed.
+
+    Bits that only one of two sets has are shingles that the other lacks.
+    """
+    most = np.minimum(
+        n - np.bitwise_count(one & ~two).sum(axis=-1, dtype=np.int64), m - np.bitwise_count(two & ~one).sum(axis=-1, dtype=np.int64)
+    )
+    return most * (p + q) - p * (n + m)
+
+
+def _linked(one: np.ndarray, two: np.ndarray, p: int, q: int) -> bool:
+    """Whether q times the intersection is at least p times the union."""
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return both * (p + q) >= p * (len(one) + len(two))
+
+
+def link_sets(sets: list[np.ndarray], bits: np.ndarray, p: int, q: int, side: np.ndarray | None = None) -> np.ndarray:
     """For each sorted set the place of the first one that it hangs together with.
 
-    Two sets are linked if q times their intersection is at least p times
-    their union. With ``side`` only sets of different sides are compared.
+    With ``side`` only sets of different sides are compared.
     """
     n = np.array([len(s) for s in sets])
-    bits = np.zeros((len(sets), _BITS), bool)
-    bits[np.repeat(np.arange(len(sets)), n), (np.concatenate(sets) & np.uint64(_BITS - 1)).astype(np.int64)] = True
-    bits = np.packbits(bits, axis=1).view(np.uint64)
     root = np.arange(len(sets))
-    for i in range(len(sets)):
-        other = np.flatnonzero((root != root[i]) & (n * q >= p * n[i]) & (n[i] * q >= p * n) & (np.arange(len(sets)) > i))
+    for i in range(len(sets) - 1):
+        other = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
         if side is not None:
             other = other[side[other] != side[i]]
-        # Bits that only one of the two has are shingles that the other lacks.
-        most = np.minimum(
-            n[i] - np.bitwise_count(bits[i] & ~bits[other]).sum(axis=1, dtype=np.int64),
-            n[other] - np.bitwise_count(bits[other] & ~bits[i]).sum(axis=1, dtype=np.int64),
-        )
-        able = most * (p + q) >= p * (n[i] + n[other])
-        for j in other[able][np.argsort(-most[able], kind="stable")].tolist():
-            if root[j] != root[i]:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if both * (p + q) >= p * (n[i] + n[j]):
-                    low, high = sorted((root[i], root[j]))
-                    root[root == high] = low
+        spare = _able(bits[i], bits[other], n[i], n[other], p, q)
+        able = spare >= 0
+        for j in other[able][np.argsort(-spare[able], kind="stable")].tolist():
+            if root[j] != root[i] and _linked(sets[i], sets[j], p, q):
+                low, high = sorted((root[i], root[j]))
+                root[root == high] = low
     return root
 
 
+def _compare_tiles(rows: pa.Table, p: int, q: int) -> pa.RecordBatch:
+    """Links within whole tiles: rows (tile, one, two, block, set, held) in order of the first three."""
+    keys = [rows[c].to_numpy() for c in ("tile", "one", "two")]
+    new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
+    names, block = rows["set"].to_numpy(), rows["block"].to_numpy()
+    sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in rows["held"]]
+    bits, n = bitmaps(sets), np.array([len(s) for s in sets])
+    links = []
+    pairs = edges[:-1][np.diff(edges) == 2]  # most tiles hold just two sets
+    spare = _able(bits[pairs], bits[pairs + 1], n[pairs], n[pairs + 1], p, q)
+    links += [(k, k + 1) for k in pairs[spare >= 0].tolist() if _linked(sets[k], sets[k + 1], p, q)]
+    for k in np.flatnonzero(np.diff(edges) > 2).tolist():
+        a, b = edges[k], edges[k + 1]
+        side = block[a:b] if keys[1][a] != keys[2][a] else None
+        root = link_sets(sets[a:b], bits[a:b], p, q, side)
+        links += [(a + i, a + r) for i, r in enumerate(root.tolist()) if i != r]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(names[found[:, k]]) for k in (0, 1)], ["a", "b"])
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Components of a graph: every node of ``links`` (a, b) with the smallest node it reaches.
 
@@ -244,16 +282,23 @@ def similar_documents(
         .join(held, "set")
     )
 
-    def compare(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["set"].to_numpy())
-        names, side = table["set"].to_numpy()[order], table["block"].to_numpy()[order]
-        held = table["held"].to_pylist()
-        sets = [np.frombuffer(held[k], np.uint64) for k in order.tolist()]
-        root = link_sets(sets, p, q, side if len(np.unique(side)) > 1 else None)
-        linked = root != np.arange(len(root))
-        return pa.table({"a": names[linked], "b": names[root[linked]]})
-
-    links = blocks.groupBy("tile", "one", "two").applyInArrow(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            last = np.ones(len(rows), bool)  # the last tile may go on in the next batch
+            for c in ("tile", "one", "two"):
+                last &= rows[c].to_numpy() == rows[c][-1].as_py()
+            whole = len(rows) - int(last.sum())
+            if whole:
+                yield _compare_tiles(rows.slice(0, whole), p, q)
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield _compare_tiles(rest, p, q)
+
+    tiles = ["tile", "one", "two"]
+    links = blocks.repartition(*tiles).sortWithinPartitions(*tiles, "set").mapInArrow(compare, "a long, b long")
     groups = connected(links)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

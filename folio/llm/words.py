@@ -17,6 +17,8 @@ import pyarrow as pa
 # Texts are hashed in runs of about this many bytes, which bounds memory; a
 # longer text forms a run of its own.
 RUN_BYTES = 1 << 20
+RUN_TEXTS = 1 << 12
+"""The most texts in a run."""
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -86,6 +88,7 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1)
+        to = min(to, at + RUN_TEXTS)
         yield at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
 
