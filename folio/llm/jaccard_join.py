@@ -178,25 +178,74 @@ def link_sets(sets: list[np.ndarray], bits: np.ndarray, p: int, q: int, side: np
     return root
 
 
-def _compare_tiles(rows: pa.Table, p: int, q: int) -> pa.RecordBatch:
-    """Links within whole tiles: rows (tile, one, two, block, set, held) in order of the first three."""
-    keys = [rows[c].to_numpy() for c in ("tile", "one", "two")]
-    new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
-    names, block = rows["set"].to_numpy(), rows["block"].to_numpy()
-    sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in rows["held"]]
-    bits, n = bitmaps(sets), np.array([len(s) for s in sets])
+class Tiles(NamedTuple):
+    """Whole tiles: the rows of tile i are ``edges[i]:edges[i + 1]``."""
+
+    rows: pa.Table
+    edges: np.ndarray
+    held: list[np.ndarray]
+    crossed: np.ndarray  # whether only sets of different blocks are compared
+
+    def side(self, i: int) -> np.ndarray | None:
+        return self.rows["block"].to_numpy()[self.edges[i] : self.edges[i + 1]] if self.crossed[i] else None
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
+    """Tiles from batches whose rows are in order of tile, one and two."""
+    keys = ("tile", "one", "two")
+
+    def cut(rows: pa.Table) -> Tiles:
+        tile, one, two = (rows[c].to_numpy() for c in keys)
+        new = (tile[1:] != tile[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
+        held = [np.frombuffer(h.as_buffer(), np.uint64) for h in rows["held"]]
+        return Tiles(rows, edges, held, (one != two)[edges[:-1]])
+
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows])
+        last = np.all([rows[c].to_numpy() == rows[c][-1].as_py() for c in keys], axis=0)
+        whole = len(rows) - int(last.sum())  # the last tile may go on in the next batch
+        if whole:
+            yield cut(rows.slice(0, whole))
+        rest = rows.slice(whole)
+    if rest is not None:
+        yield cut(rest)
+
+
+def _promising(tiles: Tiles, p: int, q: int) -> pa.Table:
+    """The rows whose bitmap (after the set's size) allows a link within their tile."""
+    held = np.stack(tiles.held)
+    n, bits = held[:, 0].astype(np.int64), held[:, 1:]
+    keep = np.zeros(len(n), bool)
+    pairs = tiles.edges[:-1][np.diff(tiles.edges) == 2]  # most tiles hold just two sets
+    able = pairs[_able(bits[pairs], bits[pairs + 1], n[pairs], n[pairs + 1], p, q) >= 0]
+    keep[able] = keep[able + 1] = True
+    for k in np.flatnonzero(np.diff(tiles.edges) > 2).tolist():
+        a, b = tiles.edges[k], tiles.edges[k + 1]
+        side = tiles.side(k)
+        for i in range(a, b - 1):
+            able = _able(bits[i], bits[i + 1 : b], n[i], n[i + 1 : b], p, q) >= 0
+            if side is not None:
+                able &= side[i + 1 - a :] != side[i - a]
+            keep[i] |= able.any()
+            keep[i + 1 : b] |= able
+    return tiles.rows.select(["tile", "set", "block", "one", "two"]).filter(pa.array(keep))
+
+
+def _links(tiles: Tiles, p: int, q: int) -> pa.Table:
+    """Links that connect whatever hangs together within each tile."""
     links = []
-    pairs = edges[:-1][np.diff(edges) == 2]  # most tiles hold just two sets
-    spare = _able(bits[pairs], bits[pairs + 1], n[pairs], n[pairs + 1], p, q)
-    links += [(k, k + 1) for k in pairs[spare >= 0].tolist() if _linked(sets[k], sets[k + 1], p, q)]
-    for k in np.flatnonzero(np.diff(edges) > 2).tolist():
-        a, b = edges[k], edges[k + 1]
-        side = block[a:b] if keys[1][a] != keys[2][a] else None
-        root = link_sets(sets[a:b], bits[a:b], p, q, side)
-        links += [(a + i, a + r) for i, r in enumerate(root.tolist()) if i != r]
-    found = np.array(links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(names[found[:, k]]) for k in (0, 1)], ["a", "b"])
+    for k, (a, b) in enumerate(zip(tiles.edges[:-1].tolist(), tiles.edges[1:].tolist())):
+        sets = tiles.held[a:b]
+        if b - a == 2:
+            links += [(a, a + 1)] * _linked(*sets, p, q)
+        elif b - a > 2:
+            root = link_sets(sets, bitmaps(sets), p, q, tiles.side(k))
+            links += [(a + i, a + r) for i, r in enumerate(root.tolist()) if i != r]
+    found, names = np.array(links, np.int64).reshape(-1, 2), tiles.rows["set"].to_numpy()
+    return pa.table({"a": names[found[:, 0]], "b": names[found[:, 1]]})
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -218,6 +267,37 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _contents(docs: DataFrame, text: str, size: int, wanted: DataFrame, full: bool) -> DataFrame:
+    """The sets named in ``wanted``: their sorted shingles, or only their sizes and bitmaps.
+
+    A filter of a fixed number of bits keeps most other sets from being moved;
+    a join with ``wanted`` drops the rest.
+    """
+    word = F.pmod("set", F.lit(_FILTER_WORDS)).cast("int")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(set, 58) as int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    seen = np.zeros(_FILTER_WORDS, np.uint64)
+    seen[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(seen)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, s in shingle_runs(batch.column(0), size):
+                # The filter's words are chosen by the signed value, as above.
+                at = s.sets.view(np.int64) % _FILTER_WORDS
+                marked = (shared.value[at] >> (s.sets >> np.uint64(58)) & np.uint64(1) > 0) & (s.sets > 0)
+                rows = np.flatnonzero(marked)
+                rows = rows[np.unique(s.sets[rows], return_index=True)[1]].tolist()
+                held = [s.hashes[s.first[k] : s.first[k + 1]] for k in rows]
+                if held and not full:
+                    held = np.column_stack([np.array([len(h) for h in held], np.uint64), bitmaps(held)])
+                yield pa.RecordBatch.from_arrays(
+                    [_signed(s.sets[rows]), pa.array([h.tobytes() for h in held], pa.binary())], ["set", "held"]
+                )
+
+    return docs.select(text).mapInArrow(read, "set long, held binary").groupBy("set").agg(F.first("held").alias("held"))
+
+
 def similar_documents(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -251,26 +331,6 @@ def similar_documents(
         .checkpoint()
     )
     met = met.unionAll(met.select("tile", F.col("tile").alias("set")).distinct())
-    # A fixed number of bits tells most sets that met none, so that their shingles needn't be moved.
-    word = F.pmod("set", F.lit(_FILTER_WORDS)).cast("int")
-    marks = met.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(set, 58) as int))")).alias("bits"))
-    seen = np.zeros(_FILTER_WORDS, np.uint64)
-    rows = marks.toArrow()
-    seen[rows.column(0).to_numpy()] = rows.column(1).to_numpy().view(np.uint64)
-    filter_ = spark.sparkContext.broadcast(seen)
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()
-        for batch in batches:
-            for _, s in shingle_runs(batch.column(0), size):
-                marked = filter_.value[s.sets % np.uint64(_FILTER_WORDS)] >> (s.sets >> np.uint64(58)) & np.uint64(1)
-                rows = [k for k in np.flatnonzero((marked > 0) & (s.sets > 0)).tolist() if int(s.sets[k]) not in done]
-                rows = list({int(s.sets[k]): k for k in rows}.values())
-                done.update(int(s.sets[k]) for k in rows)
-                held = [s.hashes[s.first[k] : s.first[k + 1]].tobytes() for k in rows]
-                yield pa.RecordBatch.from_arrays([_signed(s.sets[rows]), pa.array(held, pa.binary())], ["set", "held"])
-
-    held = docs.select(text).mapInArrow(contents, "set long, held binary").groupBy("set").agg(F.first("held").alias("held"))
     # A large tile is cut into blocks, and every two of them are compared in a task of their own.
     sizes = met.groupBy("tile").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
@@ -279,26 +339,21 @@ def similar_documents(
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("tile", "set", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-        .join(held, "set")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            last = np.ones(len(rows), bool)  # the last tile may go on in the next batch
-            for c in ("tile", "one", "two"):
-                last &= rows[c].to_numpy() == rows[c][-1].as_py()
-            whole = len(rows) - int(last.sum())
-            if whole:
-                yield _compare_tiles(rows.slice(0, whole), p, q)
-            rest = rows.slice(whole)
-        if rest is not None:
-            yield _compare_tiles(rest, p, q)
-
-    tiles = ["tile", "one", "two"]
-    links = blocks.repartition(*tiles).sortWithinPartitions(*tiles, "set").mapInArrow(compare, "a long, b long")
+    def within(rows: DataFrame, full: bool, judge, schema: str) -> DataFrame:
+        held = _contents(docs, text, size, rows, full)
+        sorted_ = rows.join(held, "set").repartition("tile", "one", "two").sortWithinPartitions("tile", "one", "two", "set")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tiles in _whole_tiles(batches):
+                yield from judge(tiles, p, q).to_batches()
+
+        return sorted_.mapInArrow(run, schema)
+
+    # Bitmaps go to every tile, but whole sets only to those where the bits allow a link.
+    promising = within(blocks, False, _promising, "tile long, set long, block int, one int, two int").checkpoint()
+    links = within(promising, True, _links, "a long, b long")
     groups = connected(links)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
