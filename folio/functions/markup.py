@@ -65,7 +65,7 @@ def _code_point_char(cp: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "utf-32")
 
 
-_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+_REFERENCE = r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
 def _split_reference(piece: Column) -> Column:
@@ -80,9 +80,12 @@ def _decode_piece(split: Column) -> Column:
     piece = split["piece"]
     rest = F.substring(piece, F.length(ref) + 2, 1 << 30)
     named = F.try_element_at(_entity_map(), ref)
-    hex_cp = F.conv(F.substring(ref, 3, 8), 16, 10).try_cast("bigint")
-    dec_cp = F.substring(ref, 2, 8).try_cast("bigint")
-    number = F.when(ref.startswith("#x") | ref.startswith("#X"), hex_cp).otherwise(dec_cp)
+    # Leading zeros don't count; what is longer than any code point then is none.
+    digits = F.regexp_replace(ref, "^#[xX]?0*", "")
+    is_hex = ref.startswith("#x") | ref.startswith("#X")
+    number = F.when(F.length(digits) > 7, None).otherwise(
+        F.when(is_hex, F.conv(digits, 16, 10).try_cast("bigint")).otherwise(digits.try_cast("bigint"))
+    )
     valid_cp = (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     char = F.when(ref.startswith("#"), F.when(valid_cp, _code_point_char(number))).otherwise(
         named

@@ -17,7 +17,7 @@ def setting_lines(settings: Column) -> Column:
     One final line break adds no line, and '' has no lines.
     """
     body = F.regexp_replace(settings, rf"(?:{_LINE_BREAK})\z", "")
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(
+    return F.when(settings == "", F.array().cast("array<string>")).otherwise(
         F.split(body, _LINE_BREAK, -1)
     )
 
@@ -41,7 +41,7 @@ def setting_values(settings: Column) -> Column:
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-_SPECIAL = r"(?i)^([+-]?)(nan|inf|infinity)\z"
+_SPECIAL = r"(?i)^([+-]?)(nan|inf)\z"
 
 
 def parse_count(value: Column) -> Column:

@@ -139,7 +139,8 @@ def exact_quantiles(
     out = [F.col(k) for k in keys]
     for name in probs:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out.append((lo + (hi - lo) * frac).alias(name))
+        # Between equal or infinite neighbours nothing is interpolated.
+        out.append(F.when((frac == 0) | (lo == hi), lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return picked.select(*out)
 
 

@@ -386,8 +386,8 @@ def current_metrics(table: DataFrame) -> DataFrame:
 
 
 def issue_of(file_name: Column) -> Column:
-    """The issue folder of a page path: its first three components."""
-    return F.substring_index(file_name, "/", 3)
+    """The issue folder of a page path: its first three folders, without the file's name."""
+    return F.substring_index(F.regexp_replace(file_name, r"/?[^/]*\z", ""), "/", 3)
 
 
 def issue_coverage(corpus: DataFrame) -> DataFrame:

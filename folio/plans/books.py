@@ -15,7 +15,7 @@ from folio.functions.text import volume_number as volume_number_of
 from folio.operators import books
 from folio.schemas import CATALOG
 from folio.sources.sinks import lookup, write_library
-from folio.sources.tables import balance, read_table
+from folio.sources.tables import read_table
 
 CATALOGUE = "book_catalogue"
 VOLUME_FILES = "volume_files"
@@ -27,7 +27,7 @@ def catalogue(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def volume_files(spark: SparkSession, tables: str) -> DataFrame:
-    return balance(read_table(spark, tables, VOLUME_FILES))
+    return read_table(spark, tables, VOLUME_FILES)
 
 
 def file_names(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,14 +24,14 @@ from folio.operators.distributions import (
 from folio.session import shared_folder
 from folio.sources.files import read_metrics_csv, read_xml_corpus
 from folio.sources.sinks import write_metrics, write_metrics_csv
-from folio.sources.tables import balance, read_table
+from folio.sources.tables import read_table
 
 PAGE_FILES = "page_files"
 
 
 def page_files(spark: SparkSession, tables: str) -> DataFrame:
     """The delivered page files, spread over the cluster for parsing."""
-    return balance(read_table(spark, tables, PAGE_FILES))
+    return read_table(spark, tables, PAGE_FILES)
 
 
 def ocr_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -164,7 +164,7 @@ def run_ocr_quality(spark: SparkSession, corpus_root: str, output: str) -> tuple
     census. Returns ``(metrics read back from output, census row)``.
     """
     shared_folder(spark)
-    scanned = balance(read_xml_corpus(spark, corpus_root))
+    scanned = read_xml_corpus(spark, corpus_root)
     parsed = ocr.parse_pages(scanned).drop("settings", "values").checkpoint()
     write_metrics(ocr.distinct_metrics(ocr.metric_rows(parsed.where("valid"))), output)
     report = ocr.report_of_parsed(parsed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,13 +74,15 @@ def write_metrics_csv(metrics: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def _save_bucketed(df: DataFrame, table: str, path: str, buckets: int) -> None:
     (
-        df.write.mode("overwrite")
+        df.write.mode("error")
         .format("parquet")
         .bucketBy(buckets, "identifier")
         .sortBy("identifier")
@@ -97,20 +100,28 @@ def write_library(
 ) -> None:
     """Replace the ``metadata`` and ``volumes`` tables of a book store.
 
-    Both inputs are first materialised in the session's checkpoint folder:
-    that decodes every matched volume file and reads the whole catalogue, so
-    a broken input fails the job before either table is touched. Volumes are
-    written first and metadata last. Both tables are bucketed and sorted by
+    Each load goes to a new folder below ``store``. Only when both tables are
+    complete do their names point to it, volumes first and metadata last, so a
+    broken input changes nothing, and readers that began on an earlier load
+    finish on its files. Delete those once no reader needs them. Both tables
+    are bucketed and sorted by
     ``identifier``, so a lookup reads only the buckets of its keys and the
     two tables join without a shuffle.
     """
     spark = books.sparkSession
-    shared_folder(spark)
-    staged_volumes = volumes.checkpoint()
-    staged_books = books.checkpoint()
+    load = f"load_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    _save_bucketed(staged_volumes, f"{database}.volumes", f"{store.rstrip('/')}/volumes", buckets)
-    _save_bucketed(staged_books, f"{database}.metadata", f"{store.rstrip('/')}/metadata", buckets)
+    loaded = {"volumes": volumes, "metadata": books}
+    try:
+        for name, rows in loaded.items():
+            _save_bucketed(rows, f"{database}.{name}_{load}", f"{store.rstrip('/')}/{load}/{name}", buckets)
+    except Exception:
+        for name in loaded:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}_{load}")
+        raise
+    for name in loaded:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"ALTER TABLE {database}.{name}_{load} RENAME TO {database}.{name}")
 
 
 def lookup(spark: SparkSession, table: str, identifiers: Iterable[str]) -> DataFrame:

@@ -13,17 +13,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the collection; columns are pruned by later selects."""
     return spark.read.parquet(table_path(root, name))
-
-
-def balance(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy input over every task slot when its scan cannot.
-
-    A large corpus arrives in many file splits, one task each, and is left as
-    it is. A scan with fewer partitions than the cluster has task slots (one
-    unsplittable file, a single row group) would parse on a few cores only, so
-    its rows are dealt round-robin over the slots first.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -97,9 +97,7 @@ def classify(file_name: str, content: str) -> tuple[str, bool, str | None]:
 
 def values_of(settings: str) -> list[str] | None:
     text = settings.replace("\r\n", "\n").replace("\r", "\n")
-    if text.endswith("\n"):
-        text = text[:-1]
-    lines = [] if text == "" else text.split("\n")
+    lines = [] if text == "" else text.removesuffix("\n").split("\n")
     out = []
     for line in lines:
         parts = line.strip().replace("%", "").split(": ")

@@ -11,6 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from folio.functions.markup import decode_references
+from folio.functions.settings import parse_accuracy, setting_values
 from folio.operators import analysis, books, distributions, ocr
 from folio.schemas import CATALOG, PAGE_FILES, VOLUME_FILES
 from tests.brute_ocr import METRICS, parse
@@ -300,3 +302,21 @@ def test_name_filter_is_pushed_to_the_scan(spark, tables):
 
     plan = plans.data_file_filter(spark, tables["sf0.001"])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "StringContains(file_name,.xml)" in plan
+
+
+def test_numeric_references_of_any_length(spark):
+    rows = [("&#00000065;&#x0000000041;",), ("&#99999999999999999999;",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(decode_references(F.col("t"))).collect()]
+    assert got == ["AA", "&#99999999999999999999;"]
+
+
+def test_a_lone_line_break_is_a_line_without_a_value(spark):
+    rows = [("\n",), ("",), ("a: 1\n",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "s string").select(setting_values(F.col("s"))).collect()]
+    assert got == [None, [], ["1"]]
+
+
+def test_infinity_is_spelt_inf(spark):
+    rows = [("inf",), ("infinity",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "s string").select(parse_accuracy(F.col("s"))).collect()]
+    assert got == [float("inf"), None]

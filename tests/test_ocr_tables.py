@@ -106,7 +106,7 @@ def test_issue_coverage(spark, case):
     path, parsed = case
     want = {}
     for f, p in parsed:
-        issue = "/".join(f["file_name"].split("/")[:3])
+        issue = "/".join(f["file_name"].split("/")[:-1][:3])
         w = want.setdefault(issue, {"files": 0, "alto": 0, "valid": 0, "acc": []})
         w["files"] += 1
         w["alto"] += p["format"] == "alto"

@@ -7,11 +7,12 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.plans import books as plans
 from folio.schemas import CATALOG, METRICS, VOLUME_FILES
 from folio.sources.files import read_metrics_csv
-from folio.sources.sinks import write_metrics, write_metrics_csv
+from folio.sources.sinks import lookup, write_library, write_metrics, write_metrics_csv
 
 T0 = datetime(2017, 1, 1)
 
@@ -88,3 +89,18 @@ def test_csv_export_round_trip(spark, scratch):
     assert set(names) == {"a/1/x.xml", 'b/2/"quoted", name.xml'}
     odd = names['b/2/"quoted", name.xml']
     assert odd.character_count is None and odd.predicted_word_accuracy != odd.predicted_word_accuracy
+
+
+def test_a_reload_leaves_begun_readers_their_files_and_a_failed_one_changes_nothing(spark, scratch):
+    def load(value, broken=False):
+        books = spark.createDataFrame([("000000001", value)], "identifier string, title string")
+        volumes = books.select("identifier", F.raise_error(F.lit("broken")).cast("string").alias("v") if broken else F.lit("v").alias("v"))
+        write_library(books, volumes, scratch, "reloaded", buckets=2)
+
+    load("old")
+    begun = lookup(spark, "reloaded.metadata", ["000000001"])
+    load("new")
+    assert begun.first()["title"] == "old"
+    with pytest.raises(Exception, match="broken"):
+        load("bad", broken=True)
+    assert lookup(spark, "reloaded.metadata", ["000000001"]).first()["title"] == "new"
