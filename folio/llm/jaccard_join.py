@@ -28,7 +28,7 @@ from folio.sources.tables import read_table
 
 _BITS = 1024  # of a set's bitmap
 _BLOCK = 1024  # sets of a tile that are compared with each other in one task
-_FREQUENT = 500_000  # shingles that are told apart by frequency
+_FREQUENT = 3_000_000  # shingles that are told apart by frequency
 _FILTER_WORDS = 1 << 17  # of 64 bits, to recognise sets that met another
 
 
@@ -75,7 +75,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of all texts, sorted, and a rank that grows with frequency.
 
-    Every batch counts its shingles and reports those that three of its texts
+    Every batch counts its shingles and reports those that two of its texts
     share. The ranks only order the shingles: they cost or save time, but
     never change a result.
     """
@@ -86,7 +86,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
             if parts:
                 found = np.sort(np.concatenate(parts))
                 edges = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1], [True]]))
-                often = np.diff(edges) > 2
+                often = np.diff(edges) > 1
                 yield pa.RecordBatch.from_arrays(
                     [_signed(found[edges[:-1]][often]), pa.array(np.diff(edges)[often])], ["shingle", "n"]
                 )
@@ -103,7 +103,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
     rows = ranked.where(F.col("rank") >= least).toArrow()
     shingles = rows.column(0).to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], rows.column(1).to_numpy()[order]
+    return shingles[order], rows.column(1).to_numpy()[order].astype(np.int8)
 
 
 def _first_shingles(docs: DataFrame, text: str, size: int, p: int, q: int) -> DataFrame:
@@ -118,7 +118,7 @@ def _first_shingles(docs: DataFrame, text: str, size: int, p: int, q: int) -> Da
                 rank = np.zeros(len(s.hashes), np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, s.hashes), len(common) - 1)
-                    rank = np.where(common[at] == s.hashes, ranks[at] + 1, 0)
+                    rank = np.where(common[at] == s.hashes, ranks[at].astype(np.int64) + 1, 0)
                 once = np.zeros(len(n), bool)
                 once[np.unique(s.sets, return_index=True)[1]] = True
                 # Rank and 45 bits of the hash name a shingle here; should two share a name, their sets merely meet in vain.
