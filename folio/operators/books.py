@@ -3,10 +3,9 @@
 A catalogue row is a book keyed by ``identifier``; its files live in the
 folder named by the identifier's first four characters, and a file belongs to
 a book when its name starts with the identifier. That test is a prefix match,
-which Spark would plan as a cartesian product. Instead each file name is
-expanded into the prefixes an identifier in its folder could have, and the
-match becomes an equi-join on ``(folder, prefix) = (shard, identifier)``: one
-shuffle of narrow rows, no pairs that cannot match.
+which Spark would plan as a cartesian product. Instead each file name is cut
+to the lengths that identifiers of its folder have (usually one), and the
+match becomes an equi-join on ``(folder, prefix) = (shard, identifier)``.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from pyspark.sql import functions as F
 from folio.functions.text import collapse_ws, digits_to_int, has_visible_text, shard_key, volume_number
 from folio.schemas import TEXT_LINES
 
-_PAIRS = "array<array<string>>"
+# A whole file as one element, then an empty list: see volume_pages.
+_PAIRS = "array<array<array<variant>>>"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def split_path(path: Column) -> tuple[Column, Column]:
@@ -28,36 +29,36 @@ def split_path(path: Column) -> tuple[Column, Column]:
     )
 
 
-def volume_file_names(volume_files: DataFrame) -> DataFrame:
-    """Non-empty volume files as ``(path, folder, file_name)``; content stays behind."""
+def volume_contents(volume_files: DataFrame) -> DataFrame:
+    """Non-empty volume files as ``(path, folder, file_name, content)``."""
     folder, name = split_path(F.col("path"))
     return volume_files.where(F.length("content") > 0).select(
-        "path", folder.alias("folder"), name.alias("file_name")
+        "path", folder.alias("folder"), name.alias("file_name"), "content"
     )
 
 
-def _prefixes(files: DataFrame) -> DataFrame:
-    # A book's identifier starts with its folder name, so only names that
-    # start with their folder can match, and only prefixes at least as long
-    # as the folder name are candidates.
-    name, folder = F.col("file_name"), F.col("folder")
-    lengths = F.sequence(F.length(folder), F.length(name))
-    return files.where(name.startswith(folder)).select(
-        "*", F.explode(F.transform(lengths, lambda n: F.substring(name, 1, n))).alias("_prefix")
-    )
+def volume_file_names(volume_files: DataFrame) -> DataFrame:
+    """Non-empty volume files as ``(path, folder, file_name)``; content stays behind."""
+    return volume_contents(volume_files).drop("content")
 
 
 def match_volumes(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per catalogue row and matching file: ``identifier, folder,
-    file_name, path``. A repeated catalogue row repeats its pairs; a file can
-    match two books when one identifier is a prefix of the other."""
+    """One row per catalogue row and matching file: ``identifier`` and the
+    columns of ``files``. A repeated catalogue row repeats its pairs; a file
+    can match two books when one identifier is a prefix of the other.
+
+    ``files`` may be a stream: only the catalogue is grouped, so it needs no state.
+    """
     books = catalog.select("identifier", shard_key(F.col("identifier")).alias("_shard"))
-    cands = _prefixes(files)
-    joined = books.join(
-        cands,
+    lengths = books.select(F.col("_shard").alias("_folder"), F.length("identifier").alias("_length")).distinct()
+    cands = files.join(lengths, files["folder"] == lengths["_folder"]).withColumn(
+        "_prefix", F.substring(F.col("file_name"), F.lit(1), F.col("_length"))
+    )
+    joined = cands.join(
+        books,
         (books["_shard"] == cands["folder"]) & (books["identifier"] == cands["_prefix"]),
     )
-    return joined.select("identifier", "folder", "file_name", "path")
+    return joined.select("identifier", *files.columns)
 
 
 def book_identifiers(catalog: DataFrame) -> DataFrame:
@@ -83,7 +84,14 @@ def with_volume_counts(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _is_page(pair: Column) -> Column:
-    return (F.size(pair) == 2) & pair[0].rlike(r"^-?[0-9]+\z") & pair[1].isNotNull()
+    number = F.try_variant_get(pair[0], "$", "bigint")
+    return F.coalesce(
+        (F.size(pair) == 2)
+        & (F.schema_of_variant(pair[0]) == "BIGINT")
+        & number.between(-(1 << 31), (1 << 31) - 1)
+        & (F.schema_of_variant(pair[1]) == "STRING"),
+        F.lit(False),
+    )
 
 
 def volume_pages(content: Column, strict: bool, label: Column | None = None) -> Column:
@@ -91,13 +99,19 @@ def volume_pages(content: Column, strict: bool, label: Column | None = None) ->
 
     With ``strict`` a file that is not valid JSON, or not a list of
     ``[integer, string]`` pairs, fails the job (the error names ``label``,
-    by default the ``path`` column); otherwise such a file gives null.
+    by default the ``path`` column); otherwise such a file gives null. Page
+    numbers have 32 bits.
     """
-    options = {"mode": "FAILFAST"} if strict else {}
-    pairs = F.from_json(content, _PAIRS, options)
-    ok = pairs.isNotNull() & F.forall(pairs, _is_page)
+    # The parser ignores what follows a complete value. As the first of two
+    # elements, a file with anything after its list is no longer valid.
+    parsed = F.from_json(F.concat(F.lit("["), content, F.lit(",[]]")), _PAIRS, _STRICT)
+    pairs = parsed[0]
+    ok = F.coalesce((F.size(parsed) == 2) & pairs.isNotNull() & F.forall(pairs, _is_page), F.lit(False))
     pages = F.transform(
-        pairs, lambda p: F.struct(p[0].cast("int").alias("page"), p[1].alias("text"))
+        pairs,
+        lambda p: F.struct(
+            F.try_variant_get(p[0], "$", "int").alias("page"), F.try_variant_get(p[1], "$", "string").alias("text")
+        ),
     ).cast(TEXT_LINES)
     if strict:
         bad = F.raise_error(F.concat(F.lit("volume file is not a JSON list of [page, text] pairs: "),
@@ -106,15 +120,14 @@ def volume_pages(content: Column, strict: bool, label: Column | None = None) ->
     return F.when(ok, pages)
 
 
-def volume_records(matched: DataFrame, volume_files: DataFrame) -> DataFrame:
+def volume_records(matched: DataFrame) -> DataFrame:
     """One stored record per matched file: ``number, text_lines, identifier``.
 
-    Only matched files are decoded, after the join, so a broken orphan can
-    never fail the job. A matched file that is not valid fails it.
+    ``matched`` pairs books with files and their ``content``. Only matched
+    files are decoded, so a broken orphan can never fail the job. A matched
+    file that is not valid fails it.
     """
-    content = volume_files.where(F.length("content") > 0).select("path", "content")
-    joined = matched.join(content, "path")
-    return joined.select(
+    return matched.select(
         volume_number(F.col("file_name")).alias("number"),
         volume_pages(F.col("content"), strict=True).alias("text_lines"),
         "identifier",
@@ -239,23 +252,22 @@ def illustrated_pages(catalog: DataFrame) -> DataFrame:
     )
 
 
-def illustrated_page_check(catalog: DataFrame, files: DataFrame, volume_files: DataFrame) -> DataFrame:
+def illustrated_page_check(catalog: DataFrame, volume_files: DataFrame) -> DataFrame:
     """Whether each illustrated page has a matched volume and text on that page.
 
-    Matched volumes are decoded once and reduced to the set of their
-    non-blank page numbers; the illustrated pages are then looked up in that
-    set and in the set of matched volume numbers, both by equi-join.
+    Illustrated pages are looked up by equi-join in the matched volume
+    numbers, which need only file names, and in the numbers of non-blank
+    pages, for which only volumes with illustrated pages are decoded.
     """
     keys = ["identifier", "volume_number", "page_number"]
     wanted = illustrated_pages(catalog).select(*keys).distinct()
-    matched = match_volumes(book_identifiers(catalog), files)
-    content = volume_files.where(F.length("content") > 0).select("path", "content")
-    vols = matched.join(content, "path").select(
-        "identifier",
-        volume_number(F.col("file_name")).alias("volume_number"),
-        volume_pages(F.col("content"), strict=False).alias("text_lines"),
+    matched = match_volumes(book_identifiers(catalog), volume_contents(volume_files)).withColumn(
+        "volume_number", volume_number(F.col("file_name"))
+    )
+    found = matched.select("identifier", "volume_number").distinct().withColumn("_found", F.lit(True))
+    vols = matched.join(wanted, ["identifier", "volume_number"], "left_semi").select(
+        "identifier", "volume_number", volume_pages(F.col("content"), strict=False).alias("text_lines")
     )
-    found = vols.select("identifier", "volume_number").distinct().withColumn("_found", F.lit(True))
     texts = (
         vols.select(
             "identifier",

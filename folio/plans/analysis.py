@@ -7,6 +7,8 @@ double. Repeated rows of the export are kept and counted.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from folio.sources.tables import read_table
 
 METRICS_EXPORT = "metrics_export"
 
+log = logging.getLogger(__name__)
+
 
 def metrics_export(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, METRICS_EXPORT)
@@ -71,8 +75,9 @@ def word_proportion_distribution(spark: SparkSession, tables: str) -> DataFrame:
 def quality_analysis_job(spark: SparkSession, tables: str) -> DataFrame:
     """The whole analysis of the export: all three figures in long form.
 
-    The index column is dropped first; the five-row preview that an analyst
-    looks at is ``metrics_preview``.
+    The index column is dropped first. The five rows of ``metrics_preview``
+    are logged, at level INFO, for the analyst to look at.
     """
+    log.info("First rows of the export:\n%s", metrics_preview(spark, tables).toPandas().to_string(index=False))
     metrics = drop_index_column(spark, tables)
     return analysis.quality_figures(metrics)

@@ -57,8 +57,8 @@ def book_volume_join(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
-    matched = books.match_volumes(catalogue(spark, tables), file_names(spark, tables))
-    return books.volume_records(matched, volume_files(spark, tables))
+    contents = books.volume_contents(volume_files(spark, tables))
+    return books.volume_records(books.match_volumes(catalogue(spark, tables), contents))
 
 
 def volume_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,9 +128,7 @@ def pdf_volume_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def illustrated_page_check(spark: SparkSession, tables: str) -> DataFrame:
     """Whether every illustrated page has text in the matching volume."""
-    return books.illustrated_page_check(
-        catalogue(spark, tables), file_names(spark, tables), volume_files(spark, tables)
-    )
+    return books.illustrated_page_check(catalogue(spark, tables), volume_files(spark, tables))
 
 
 def ingest(spark: SparkSession, catalog: DataFrame, files: DataFrame, store: str,
@@ -140,9 +138,9 @@ def ingest(spark: SparkSession, catalog: DataFrame, files: DataFrame, store: str
     ``catalog`` holds the catalogue rows, ``files`` the raw volume files
     ``(path, content)``. Returns the stored metadata table.
     """
-    names = books.volume_file_names(files)
-    metadata = books.with_volume_counts(catalog, names)
-    records = books.stored_volumes(books.volume_records(books.match_volumes(catalog, names), files))
+    metadata = books.with_volume_counts(catalog, books.volume_file_names(files))
+    matched = books.match_volumes(catalog, books.volume_contents(files))
+    records = books.stored_volumes(books.volume_records(matched))
     write_library(metadata, records, store, database, buckets)
     return spark.table(f"{database}.metadata")
 

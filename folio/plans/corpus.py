@@ -154,21 +154,21 @@ def corpus_quality_distributions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-def run_ocr_quality(spark: SparkSession, corpus_root: str, output: str) -> tuple[DataFrame, DataFrame]:
+def run_ocr_quality(spark: SparkSession, corpus_root: str, output: str, census: str) -> tuple[DataFrame, DataFrame]:
     """The whole OCR-quality job over an XML file tree.
 
     Reads ``corpus_root/*/*/*/*.xml`` once, classifies and parses every file,
     and checkpoints the narrow result (no file bodies) in the session's
     shared folder. From that it writes the distinct metrics rows to
-    ``output`` as Parquet (replacing it, at most 5000 files) and computes the
-    census. Returns ``(metrics read back from output, census row)``.
+    ``output`` as Parquet (replacing it, at most 5000 files) and the census
+    row to ``census``. Returns both as read back.
     """
     shared_folder(spark)
     scanned = read_xml_corpus(spark, corpus_root)
     parsed = ocr.parse_pages(scanned).drop("settings", "values").checkpoint()
     write_metrics(ocr.distinct_metrics(ocr.metric_rows(parsed.where("valid"))), output)
-    report = ocr.report_of_parsed(parsed)
-    return spark.read.parquet(output), report
+    ocr.report_of_parsed(parsed).write.mode("overwrite").parquet(census)
+    return spark.read.parquet(output), spark.read.parquet(census)
 
 
 def metrics_location(spark: SparkSession, name: str) -> str:

@@ -62,9 +62,23 @@ def read_catalog(spark: SparkSession, path: str, schema=CATALOG) -> DataFrame:
     """The book catalogue: one JSON array of book objects, one row per book.
 
     The schema is explicit (inference would turn map keys into fields) and
-    the read fails on a file that is not an array of objects.
+    the read fails on a file that is not an array of objects. The JSON reader
+    alone would take a single object, an empty file or text after the array,
+    so each file is first checked to hold one array and nothing else.
     """
-    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    whole = F.col("value")
+    one_value = F.json_array_length(F.concat(F.lit("["), whole, F.lit(",0]"))) == 2
+    valid = F.coalesce(one_value & F.json_array_length(whole).isNotNull(), F.lit(False))
+    files = spark.read.text(path, wholetext=True)
+    if files.where(valid).count() < len(files.inputFiles()):  # an empty file has no row
+        raise ValueError(f"the catalogue is not one JSON array: {path}")
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", True)
+        .option("allowSingleQuotes", False)
+        .option("mode", "FAILFAST")
+        .json(path)
+    )
 
 
 def read_volume_files(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,8 @@ from folio.operators import books
 
 def volume_record_stream(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Volume records of a streaming frame of volume files."""
-    names = books.volume_file_names(files)
-    matched = books.match_volumes(catalog, names)
-    return books.stored_volumes(books.volume_records(matched, files))
+    matched = books.match_volumes(catalog, books.volume_contents(files))
+    return books.stored_volumes(books.volume_records(matched))
 
 
 def start_volume_stream(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime
 
 import numpy as np
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 from folio.functions.markup import decode_references
 from folio.functions.settings import parse_accuracy, setting_values
 from folio.operators import analysis, books, distributions, ocr
+from folio.plans import analysis as analysis_plans
+from folio.plans import corpus as corpus_plans
 from folio.schemas import CATALOG, PAGE_FILES, VOLUME_FILES
+from folio.sources.files import read_catalog
+from folio.streaming.volumes import start_volume_stream
 from tests.brute_ocr import METRICS, parse
 
 T0 = datetime(2017, 1, 1)
@@ -183,12 +188,11 @@ def test_prefix_matching_rules(spark):
 def test_invalid_json_fails_only_when_matched(spark):
     cat = _catalog(spark, ["005001"])
     ok = _files(spark, [("0050/005001_01_text.json", '[[1, ""], [2, "x\\ty"]]'), ("0060/006000_01_text.json", "[[1, ")])
-    names = books.volume_file_names(ok)
-    recs = books.volume_records(books.match_volumes(cat, names), ok).collect()
+    recs = books.volume_records(books.match_volumes(cat, books.volume_contents(ok))).collect()
     assert [(r.number, [tuple(p) for p in r.text_lines]) for r in recs] == [(1, [(1, ""), (2, "x\ty")])]
     bad = _files(spark, [("0050/005001_01_text.json", "[[1, ")])
     with pytest.raises(Exception):
-        books.volume_records(books.match_volumes(cat, books.volume_file_names(bad)), bad).collect()
+        books.volume_records(books.match_volumes(cat, books.volume_contents(bad))).collect()
 
 
 def test_volume_numbers(spark):
@@ -320,3 +324,59 @@ def test_infinity_is_spelt_inf(spark):
     rows = [("inf",), ("infinity",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(parse_accuracy(F.col("s"))).collect()]
     assert got == [float("inf"), None]
+
+
+@pytest.mark.parametrize(
+    "content",
+    ['[["1","a"]]', "[[1,5]]", "[[1,'a']]", '[[1,"a"]] trailing', '[[1,"a"]]] [', '[[3000000000,"a"]]', '[[1.0,"a"]]',
+     '[[1,null]]', '[[1,"a",2]]', '[[1]]', "[1]", "[null]", "{}", "null", "1", '[[1,"a"]'],
+)  # made up: volume files that are not lists of [integer, string] pairs
+def test_volume_json_is_read_strictly(spark, content):
+    files = spark.createDataFrame([(content, "p")], "content string, path string")
+    assert files.select(books.volume_pages(F.col("content"), strict=False)).first()[0] is None
+    with pytest.raises(Exception, match="not a JSON list"):
+        files.select(books.volume_pages(F.col("content"), strict=True)).collect()
+
+
+def test_valid_volume_json_keeps_text_and_order(spark):
+    content = r' [[2, ""], [-1, "a\n\u00e9 \"q\" é"] , [2, "1"]] ' + "\n"
+    files = spark.createDataFrame([(content,), ("[]",)], "content string")
+    pages = [r[0] for r in files.select(books.volume_pages(F.col("content"), strict=False)).collect()]
+    assert [[tuple(p) for p in v] for v in pages] == [[(2, ""), (-1, 'a\né "q" é'), (2, "1")], []]
+
+
+@pytest.mark.parametrize("content", ['{"identifier": "1"}', "", '[{"identifier": "1"}] junk', '[{"identifier": "1"}', "[1]"])
+def test_a_catalogue_that_is_not_an_array_of_objects_fails(spark, scratch, content):
+    path = f"{scratch}/catalogue.json"
+    with open(path, "w") as file:
+        file.write(content)
+    with pytest.raises(Exception):
+        read_catalog(spark, path).collect()
+
+
+def test_volume_stream_keeps_no_state(spark, scratch):
+    spark.createDataFrame([("0050/005000001_01.json", '[[1,"a"]]', None)], VOLUME_FILES).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(VOLUME_FILES).parquet(f"{scratch}/in")
+    query = start_volume_stream(_catalog(spark, ["005000001"]), stream, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert [r.identifier for r in spark.read.parquet(f"{scratch}/out").collect()] == ["005000001"]
+
+
+def test_the_page_job_delivers_metrics_and_census(spark, scratch):
+    folder = f"{scratch}/pages/1/2/3"
+    os.makedirs(folder)
+    for name, content in (("a.xml", FILES["t/1/a/plain.xml"]), ("b.xml", "<other/>")):
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(content)
+    for _ in range(2):
+        metrics, census = corpus_plans.run_ocr_quality(spark, f"{scratch}/pages", f"{scratch}/metrics", f"{scratch}/census")
+        assert [r.file_name for r in metrics.collect()] == ["1/2/3/a.xml"]
+        assert [(r.total_files, r.output_records) for r in census.collect()] == [(2, 1)]
+
+
+def test_the_analysis_job_shows_the_first_rows(spark, tables, caplog):
+    caplog.set_level("INFO", logger="folio")
+    analysis_plans.quality_analysis_job(spark, tables["sf0.001"])
+    first = analysis_plans.metrics_preview(spark, tables["sf0.001"]).first()
+    assert first.file_name in caplog.text
