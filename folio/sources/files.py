@@ -18,12 +18,12 @@ from folio.schemas import CATALOG, METRICS_EXPORT
 _HIDDEN = r"(^|/)[._]"
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
-    # The root as the file system spells it in scan paths (scheme included).
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+def _absolute(spark: SparkSession, root: str) -> str:
+    # The root's absolute path in its file system, without scheme and host:
+    # "file:/x" and "file:///x" are the same folder.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toUri().toString().rstrip("/")
+    return fs.makeQualified(path).toUri().getPath().rstrip("/")
 
 
 def _decoded(uri: Column) -> Column:
@@ -33,8 +33,8 @@ def _decoded(uri: Column) -> Column:
 
 def relative_name(spark: SparkSession, root: str, uri: Column) -> Column:
     """A scanned file's path relative to ``root``, decoded."""
-    prefix = _decoded(F.lit(_qualified(spark, root) + "/"))
-    path = _decoded(uri)
+    prefix = F.lit(_absolute(spark, root) + "/")
+    path = _decoded(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""))
     return F.when(path.startswith(prefix), F.substring(path, F.length(prefix) + 1, 1 << 30))
 
 
