@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from folio.llm import words
 from folio.llm.decontamination import drop_contaminated, find_contamination, tile
 from folio.llm.jaccard_join import similar_documents
@@ -86,6 +87,27 @@ def test_similar_documents_odd_rows(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_deduplicate_when_scans_are_split_differently(spark, scratch, monkeypatch):
+    texts = [prose(k // 2 if k < 20 else k, 40) for k in range(40)]  # the first 20 are pairs of copies
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).write.parquet(f"{scratch}/docs")
+    setting = "spark.sql.files.minPartitionNum"
+
+    def then_split_finer(*args, **options):
+        groups = similar_documents(*args, **options)
+        spark.conf.set(setting, "8")
+        return groups
+
+    monkeypatch.setattr(corpus_pipeline, "similar_documents", then_split_finer)
+    spark.conf.set(setting, "1")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        kept = corpus_pipeline.deduplicate(spark, spark.read.parquet(f"{scratch}/docs"), "").collect()
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 20))
+    assert sorted(r["text"] for r in kept) == sorted(set(texts))
+
+
 def test_clean_lines_counts_and_judges(spark, docs, empty):
     noisy = "\n".join(["good words stand here, " + prose(k, 12) + "." for k in range(8)] + ["a | b | c | d"])
     junk = "SALE!! NOW!! " * 40
