@@ -4,7 +4,7 @@ E-mail and IP addresses, payment cards and phone numbers are known by their
 form, and so are long keys of mixed letters and digits. These seeds teach
 contexts: labels such as ``password=`` or ``phone:`` whose values are mostly
 seeds. Contexts and values form a graph that is scored in a few rounds, and
-the best contexts then find values whose form alone gives nothing away.
+the good contexts then find values whose form alone gives nothing away.
 """
 
 from __future__ import annotations
@@ -103,14 +103,13 @@ def learn_contexts(
     rounds: int = 3,
     min_values: int = 5,
     min_score: float = 0.7,
-    promote: int = 1000,
 ) -> list[str]:
     """Labels whose values are identifiers, learned from all texts.
 
     In every round a label's score is the mean score of its distinct values
     (with one unscored value added), and a value that is no seed takes the mean
-    score of its labels. The best ``promote`` labels with at least
-    ``min_values`` values and a score of ``min_score`` are returned.
+    score of its labels. All labels with at least ``min_values`` values and a
+    score of ``min_score`` are returned, the best first.
     """
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +154,7 @@ def learn_contexts(
     if scores is None:
         return []
     best = scores.where((F.col("values") >= min_values) & (F.col("score") >= min_score))
-    return [r["label"] for r in best.orderBy(F.desc("score"), "label").limit(promote).collect()]
+    return best.orderBy(F.desc("score"), "label").select("label").toArrow()["label"].to_pylist()
 
 
 def find_personal_data(
@@ -169,12 +168,12 @@ def find_personal_data(
     empty texts have none, and repeated rows give equal results.
     """
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    known = frozenset(contexts)
+    known = docs.sparkSession.sparkContext.broadcast(frozenset(contexts))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [all_spans(value, known) if value else [] for value in batch.column(1).to_pylist()]
+            rows = [all_spans(value, known.value) if value else [] for value in batch.column(1).to_pylist()]
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in row] for row in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], [doc_id, "spans"])
 
@@ -190,11 +189,11 @@ def mask_personal_data(docs: DataFrame, contexts: Collection[str], text: str = "
     together by the kind of the first.
     """
     place = [c.lower() for c in docs.columns].index(text.lower())
-    known = frozenset(contexts)
+    known = docs.sparkSession.sparkContext.broadcast(frozenset(contexts))
 
     def masked(value: str | None) -> str | None:
         out, done = [], 0
-        for start, kind, end in all_spans(value or "", known):
+        for start, kind, end in all_spans(value or "", known.value):
             if start >= done:
                 out += [value[done:start], f"<{KINDS[kind]}>"]
             done = max(done, end)

@@ -172,6 +172,13 @@ def test_personal_data_by_form_and_context(spark, docs, empty):
     assert learn_contexts(empty) == [] and find_personal_data(empty, []).count() == 0
 
 
+def test_every_good_label_is_learned(spark):
+    # Made-up keys: 1100 labels with five values each.
+    texts = [" ".join(f"k{k}={zlib.crc32(f'{k} {i}'.encode()):010x}ab12cd34" for k in range(1100)) for i in range(5)]
+    found = learn_contexts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(found) == sorted(f"k{k}=" for k in range(1100))
+
+
 def test_licences_named_and_quoted(spark, docs, empty):
     edited = NOTICES["bsd"].replace("source and binary", "any")
     texts = ["under the MIT  License, or the mit\nlicense.", "x " + edited, "the license of the software", None]
