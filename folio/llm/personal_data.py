@@ -10,7 +10,9 @@ the good contexts then find values whose form alone gives nothing away.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Collection, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"\b[A-Za-z0-9]{16,}\b")
 _SIGN = re.compile(r"[=:]")
 _LABEL = re.compile(r"([A-Za-z][A-Za-z0-9_-]{1,30})\x20?\Z")
-_VALUE = re.compile(r"\x20?[\"']?([^\s\"',;<>]{4,200})")
+_OPEN = re.compile(r"\x20?[\"']?")
+_VALUE = re.compile(r"[^\s\"',;<>]*")
+_ENDS = 200  # characters at either end that tell long values apart while labels are learned
 
 
 def _digits(value: str) -> list[int]:
@@ -64,11 +68,17 @@ def _is_key(value: str) -> bool:
 
 def _labelled(text: str) -> Iterator[tuple[str, int, int]]:
     """Values after a label and a sign: (label and sign, start, end)."""
+    stop = end = 0  # of the last value read, with and without closing marks
     for sign in _SIGN.finditer(text):
         label = _LABEL.search(text[max(0, sign.start() - 33) : sign.start()])
-        value = _VALUE.match(text, sign.end()) if label else None
-        if value:
-            yield label[1].lower() + sign[0], value.start(1), value.start(1) + len(value[1].rstrip(".)]}!?"))
+        if not label:
+            continue
+        start = _OPEN.match(text, sign.end()).end()
+        if start >= stop:  # a value inside another ends with it, and isn't read again
+            value = _VALUE.match(text, start)
+            stop, end = value.end(), start + len(value[0].rstrip(".)]}!?"))
+        if stop - start >= 4 and start < end:
+            yield label[1].lower() + sign[0], start, end
 
 
 def spans_by_form(text: str) -> list[tuple[int, int, int]]:
@@ -84,14 +94,13 @@ def spans_by_form(text: str) -> list[tuple[int, int, int]]:
 
 
 def all_spans(text: str, contexts: Collection[str]) -> list[tuple[int, int, int]]:
-    """Data known by its form, and labelled values that touch none of it."""
+    """Data known by its form, and whole labelled values unless one such span holds all of the value."""
     found = spans_by_form(text)
     if contexts:
-        taken = [(a, b) for a, _, b in found]
+        starts = [a for a, _, _ in found]
+        reach = [0, *accumulate((b for _, _, b in found), max)]  # the furthest end among the first spans
         found += [
-            (a, 4, b)
-            for label, a, b in _labelled(text)
-            if label in contexts and a < b and not any(a < y and x < b for x, y in taken)
+            (a, 4, b) for label, a, b in _labelled(text) if label in contexts and reach[bisect_right(starts, a)] < b
         ]
     return sorted(set(found))
 
@@ -117,9 +126,8 @@ def learn_contexts(
             pairs = set()
             for value in batch.column(0).to_pylist():
                 for label, a, b in _labelled(value or ""):
-                    found = value[a:b]
-                    if found:
-                        pairs.add((label, found, any(x == 0 and y == len(found) for x, _, y in spans_by_form(found))))
+                    found = value[a:b] if b - a <= 2 * _ENDS else value[a : a + _ENDS] + value[b - _ENDS : b]
+                    pairs.add((label, found, any(x == 0 and y == len(found) for x, _, y in spans_by_form(found))))
             if pairs:
                 columns = [pa.array(c) for c in zip(*sorted(pairs))]
                 yield pa.RecordBatch.from_arrays(columns, ["label", "value", "seed"])
@@ -163,9 +171,10 @@ def find_personal_data(
     """Personal data in every whole text: the id and spans (kind, start, end).
 
     Places count code points from 0, the end excluded. Spans are ordered by
-    start, then kind: email, ip, card, phone, secret. Spans of different kinds
-    may overlap; those found by ``contexts`` never overlap others. Null and
-    empty texts have none, and repeated rows give equal results.
+    start, then kind: email, ip, card, phone, secret. Spans may overlap: a value
+    found by ``contexts`` is given whole, also where parts of it are known by
+    their form. Null and empty texts have none, and repeated rows give equal
+    results.
     """
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
     known = docs.sparkSession.sparkContext.broadcast(frozenset(contexts))

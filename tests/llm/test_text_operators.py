@@ -172,6 +172,19 @@ def test_personal_data_by_form_and_context(spark, docs, empty):
     assert learn_contexts(empty) == [] and find_personal_data(empty, []).count() == 0
 
 
+def test_labelled_values_are_masked_whole(spark):
+    # Made-up secrets: parts known by their form, a long one, and values inside a value.
+    secrets = ["abcdefghijklmnop1.abcdefghijklmnop2.sig_na-ture", "ab/" * 300 + "end", "x-a.b@example.org", "one=1;", "a1b2/x?token=c3d4"]
+    texts = [f"token={s} after" for s in secrets] + ["token=" * 100_000 + "last after"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r["text"] for r in mask_personal_data(rows, ["token="]).orderBy("doc_id").collect()]
+    want = ["<secret> after"] * 2 + ["<email> after", "<secret>; after"] + ["<secret> after"] * 2
+    assert masked == [f"token={w}" for w in want]
+    spans = find_personal_data(rows, ["token="]).where("doc_id = 0").first()["spans"]
+    assert [(s["start"], s["end"]) for s in spans] == [(6, 23), (6, 6 + len(secrets[0])), (24, 41)]
+    assert learn_contexts(rows) == []
+
+
 def test_every_good_label_is_learned(spark):
     # Made-up keys: 1100 labels with five values each.
     texts = [" ".join(f"k{k}={zlib.crc32(f'{k} {i}'.encode()):010x}ab12cd34" for k in range(1100)) for i in range(5)]
