@@ -24,7 +24,10 @@ from folio.sources.tables import read_table
 
 
 class Seeds(NamedTuple):
-    """The runs of words of a block of benchmark items, in order of their hashes."""
+    """The runs of words of a block of benchmark items, in order of their hashes.
+
+    An item of fewer words than a run has is a single, shorter run.
+    """
 
     hashes: np.ndarray
     item: np.ndarray
@@ -32,6 +35,7 @@ class Seeds(NamedTuple):
     ids: list
     sizes: np.ndarray
     filter: np.ndarray  # which upper 20 bits occur among the hashes
+    runs: list[int]  # how many words the runs have
 
 
 class Overlap(NamedTuple):
@@ -78,7 +82,9 @@ def tile(places: list[tuple[int, int]], run: int) -> list[tuple[int, int, int]]:
     return tiles
 
 
-def _seed_blocks(benchmark: DataFrame, item_id: str, text: str, run: int, block_words: int) -> Iterator[Seeds]:
+def _seed_blocks(
+    benchmark: DataFrame, item_id: str, text: str, run: int, min_chars: int, block_words: int
+) -> Iterator[Seeds]:
     """Benchmark items in blocks of about ``block_words`` words, so that each fits a worker."""
     items = benchmark.where(F.col(text).isNotNull()).select(item_id, text)
     total = items.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -87,41 +93,52 @@ def _seed_blocks(benchmark: DataFrame, item_id: str, text: str, run: int, block_
         rows = items.where(F.pmod(F.xxhash64(text), F.lit(blocks)) == k).collect()
         column = pa.array([r[1] for r in rows], pa.string())
         hashes, item, at, sizes = ([np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)])
+        telling = np.array([len(r[1].strip()) >= min_chars for r in rows], bool)
+        runs = {run}
         for row, data, offsets in text_runs(column):
-            words = split_words(data, offsets, ALPHANUMERIC)
-            found, first = windows(words, run)
-            of = np.searchsorted(words.first, first, "right") - 1
-            hashes.append(found)
-            item.append(row + of)
-            at.append(first - words.first[of])
-            sizes.append(np.diff(words.first))
+            words = split_words(data, offsets, ALPHANUMERIC, unspaced=True)
+            size = np.diff(words.first)
+            sizes.append(size)
+            for n in range(1, run + 1):
+                found, first = windows(words, n)
+                of = np.searchsorted(words.first, first, "right") - 1
+                if n < run:
+                    whole = (size[of] == n) & telling[row + of]
+                    found, first, of = found[whole], first[whole], of[whole]
+                if len(found):
+                    runs.add(n)
+                hashes.append(found)
+                item.append(row + of)
+                at.append(first - words.first[of])
         joined = np.concatenate(hashes)
         order = np.argsort(joined, kind="stable")
         seen = np.zeros(1 << 20, bool)
         seen[joined >> np.uint64(44)] = True
         ids = [r[0] for r in rows]
-        yield Seeds(joined[order], np.concatenate(item)[order], np.concatenate(at)[order], ids, np.concatenate(sizes), seen)
+        yield Seeds(joined[order], np.concatenate(item)[order], np.concatenate(at)[order], ids, np.concatenate(sizes), seen, sorted(runs))
 
 
 def _overlaps(column: pa.Array, seeds: Seeds, run: int, coverage: float) -> Iterator[tuple[int, Overlap]]:
     """(row, overlap) for every text and item whose tiles cover enough of the item."""
     for row, data, offsets in text_runs(column):
-        words = split_words(data, offsets, ALPHANUMERIC)
-        found, first = windows(words, run)
-        maybe = seeds.filter[found >> np.uint64(44)]
-        found, first = found[maybe], first[maybe]
-        low, high = (np.searchsorted(seeds.hashes, found, side) for side in ("left", "right"))
-        hit = high > low
-        of = np.searchsorted(words.first, first[hit], "right") - 1
+        words = split_words(data, offsets, ALPHANUMERIC, unspaced=True)
         common: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-        for k, a, i, j in zip(of.tolist(), (first[hit] - words.first[of]).tolist(), low[hit].tolist(), high[hit].tolist()):
-            for s in range(i, j):
-                common[k, int(seeds.item[s])].append((a, int(seeds.at[s])))
+        for n in seeds.runs:
+            found, first = windows(words, n)
+            maybe = seeds.filter[found >> np.uint64(44)]
+            found, first = found[maybe], first[maybe]
+            low, high = (np.searchsorted(seeds.hashes, found, side) for side in ("left", "right"))
+            hit = high > low
+            of = np.searchsorted(words.first, first[hit], "right") - 1
+            for k, a, i, j in zip(of.tolist(), (first[hit] - words.first[of]).tolist(), low[hit].tolist(), high[hit].tolist()):
+                for s in range(i, j):
+                    common[k, int(seeds.item[s])].append((a, int(seeds.at[s])))
         for (k, item), places in sorted(common.items()):
+            own = min(run, int(seeds.sizes[item]))
             # Tiles can't cover more of the item than its seeds do.
-            if len({b + x for b in {b for _, b in places} for x in range(run)}) < coverage * seeds.sizes[item]:
+            if len({b + x for b in {b for _, b in places} for x in range(own)}) < coverage * seeds.sizes[item]:
                 continue
-            tiles = tile(places, run)
+            tiles = tile(places, own)
             covered = sum(t[0] for t in tiles)
             if covered >= coverage * seeds.sizes[item]:
                 ends = min(t[1] for t in tiles), max(t[1] + t[0] for t in tiles) - 1
@@ -138,19 +155,22 @@ def find_contamination(
     item_text: str = "text",
     run: int = 5,
     coverage: float = 0.5,
+    min_chars: int = 20,
     block_words: int = 2_000_000,
 ) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item.
 
-    Words are runs of letters and digits, A-Z as a-z. An item counts when tiles
-    of at least ``run`` words cover at least ``coverage`` of its words. The
+    Words are runs of letters and digits, A-Z as a-z, and single characters in
+    scripts without spaces. An item counts when tiles of at least ``run`` words
+    cover at least ``coverage`` of its words. An item of fewer words must occur
+    whole, and have ``min_chars`` characters, as common phrases prove nothing. The
     benchmark goes through the workers in blocks of about ``block_words``
     words, one scan of the documents each; the documents are never shuffled.
 
     Returns the document's id, the item's id, coverage, covered_words, tiles,
     longest_tile, and first_word and last_word of the tiled part of the text.
-    Null or empty texts match nothing, nor do items of fewer than ``run``
-    words. Repeated documents or items are reported each.
+    Null or empty texts match nothing. Repeated documents or items are reported
+    each.
     """
     document, item = (t.select(c).schema[0].dataType for t, c in ((docs, doc_id), (benchmark, item_id)))
     item_type = to_arrow_type(item)
@@ -160,7 +180,7 @@ def find_contamination(
     )
     names = [doc_id, item_id, "coverage", "covered_words", "tiles", "longest_tile", "first_word", "last_word"]
     result = None
-    for seeds in _seed_blocks(benchmark, item_id, item_text, run, block_words):
+    for seeds in _seed_blocks(benchmark, item_id, item_text, run, min_chars, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)  # bounded by block_words
 
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -188,6 +208,7 @@ def drop_contaminated(
     item_text: str = "text",
     run: int = 5,
     coverage: float = 0.5,
+    min_chars: int = 20,
     block_words: int = 2_000_000,
 ) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
@@ -195,7 +216,7 @@ def drop_contaminated(
     The rules are those of ``find_contamination``.
     """
     place = [c.lower() for c in docs.columns].index(text.lower())
-    for seeds in _seed_blocks(benchmark, item_id, item_text, run, block_words):
+    for seeds in _seed_blocks(benchmark, item_id, item_text, run, min_chars, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

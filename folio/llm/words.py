@@ -31,6 +31,12 @@ ALPHANUMERIC[[*b"0123456789", *range(ord("a"), ord("z") + 1), *range(ord("A"), o
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)  # odd, and 3 modulo 8, so that its powers differ in high bits
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+# Characters of scripts written without spaces, by the upper bits of their code point (without the lower six):
+# Thai and Lao, Burmese, Khmer, Chinese and Japanese, and their compatibility and full-width forms.
+_UNSPACED = np.zeros(1024, bool)
+for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF)):
+    _UNSPACED[_first >> 6 : (_last >> 6) + 1] = True
+
 EXACT = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 """Byte codes that tell A-Z from a-z."""
 
@@ -101,23 +107,37 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.
     return mix(hashes + (end - start).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """First bytes of the words of a run of texts, and the bytes after them."""
+def _unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin and end in UTF-8 bytes."""
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    lead, second = data[at].astype(np.int64), data[at + 1].astype(np.int64)
+    rare = (lead == 0xF0) & (second >= 0xA0)  # Chinese characters of four bytes
+    alone = np.where(lead < 0xF0, _UNSPACED[(lead & 15) << 6 | second & 63], rare)
+    return np.concatenate([at[alone], at[alone] + np.where(lead[alone] < 0xF0, 3, 4)])
+
+
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE, unspaced: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes of the words of a run of texts, and the bytes after them.
+
+    With ``unspaced`` every character of a script without spaces is a word.
+    """
     inside = kind[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:]
-    edges = offsets[1:-1]
+    edges = np.concatenate([offsets[1:-1], _unspaced_edges(data)]) if unspaced else offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] |= inside[edges]
     ends[edges - 1] |= inside[edges - 1]
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE, unspaced: bool = False) -> Words:
     """Words of a run of texts, with a 64-bit hash each; words never span texts."""
-    start, end = word_spans(data, offsets, kind)
+    start, end = word_spans(data, offsets, kind, unspaced)
     return Words(span_hashes(data, start, end), start, end, np.searchsorted(start, offsets), data)
 
 

@@ -215,6 +215,20 @@ def test_contamination_survives_reordering(spark, docs, empty):
     assert find_contamination(empty, items).count() == 0
 
 
+def test_contamination_by_short_items_and_scripts_without_spaces(spark):
+    chinese = "春天的河水慢慢流过古老的石桥"
+    texts = ["He asked: Photosynthesis requires chlorophyll? Yes.", f"他说{chinese}然后走了", "requires chlorophyll", "a short one", "春天的花"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(
+        [(1, "photosynthesis requires chlorophyll"), (2, chinese), (3, "short one")], "item_id int, text string"
+    )
+    found = find_contamination(rows, items).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["item_id"], r["covered_words"], r["first_word"], r["last_word"]) for r in found] == [
+        (0, 1, 3, 2, 4), (1, 2, 14, 2, 15),
+    ]
+    assert sorted(r["doc_id"] for r in drop_contaminated(rows, items).collect()) == [2, 3, 4]
+
+
 def test_tiles_never_overlap():
     places = [(0, 0), (1, 1), (2, 2), (2, 0), (7, 2)]  # a run of 5, and shorter ones that touch it
     assert tile(places, 3) == [(5, 0, 0)]
