@@ -15,9 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from folio.llm.words import ALPHANUMERIC, split_words, text_runs, windows
 from folio.sources.tables import read_table
@@ -82,15 +81,17 @@ def tile(places: list[tuple[int, int]], run: int) -> list[tuple[int, int, int]]:
     return tiles
 
 
-def _seed_blocks(
-    benchmark: DataFrame, item_id: str, text: str, run: int, min_chars: int, block_words: int
-) -> Iterator[Seeds]:
-    """Benchmark items in blocks of about ``block_words`` words, so that each fits a worker."""
-    items = benchmark.where(F.col(text).isNotNull()).select(item_id, text)
-    total = items.agg(F.sum(F.octet_length(text))).first()[0] or 0
+def _text_key(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def _seed_blocks(benchmark: DataFrame, text: str, run: int, min_chars: int, block_words: int) -> Iterator[Seeds]:
+    """Distinct item texts, known by their keys, in blocks of about ``block_words`` words, so that each fits a worker."""
+    items = benchmark.where(F.col(text).isNotNull()).select(_text_key(text), text)
+    total = items.distinct().agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(1, -(-total // (6 * block_words)))
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(text), F.lit(blocks)) == k).collect()
+        rows = items.where(F.pmod(F.xxhash64(text), F.lit(blocks)) == k).distinct().collect()
         column = pa.array([r[1] for r in rows], pa.string())
         hashes, item, at, sizes = ([np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)])
         telling = np.array([len(r[1].strip()) >= min_chars for r in rows], bool)
@@ -172,15 +173,15 @@ def find_contamination(
     Null or empty texts match nothing. Repeated documents or items are reported
     each.
     """
-    document, item = (t.select(c).schema[0].dataType for t, c in ((docs, doc_id), (benchmark, item_id)))
-    item_type = to_arrow_type(item)
+    document = docs.select(doc_id).schema[0].dataType.simpleString()
+    figures = ["coverage", "covered_words", "tiles", "longest_tile", "first_word", "last_word"]
     schema = (
-        f"`{doc_id}` {document.simpleString()}, `{item_id}` {item.simpleString()}, coverage double, covered_words long, "
+        f"`{doc_id}` {document}, _key string, coverage double, covered_words long, "
         "tiles long, longest_tile long, first_word long, last_word long"
     )
-    names = [doc_id, item_id, "coverage", "covered_words", "tiles", "longest_tile", "first_word", "last_word"]
+    names = [doc_id, "_key", *figures]
     result = None
-    for seeds in _seed_blocks(benchmark, item_id, item_text, run, min_chars, block_words):
+    for seeds in _seed_blocks(benchmark, item_text, run, min_chars, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)  # bounded by block_words
 
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -188,7 +189,7 @@ def find_contamination(
             for batch in batches:
                 found = list(_overlaps(batch.column(1), seeds, run, coverage))
                 columns = [batch.column(0).take(pa.array([row for row, _ in found], pa.int64()))]
-                columns.append(pa.array([seeds.ids[o.item] for _, o in found], item_type))
+                columns.append(pa.array([seeds.ids[o.item] for _, o in found], pa.string()))
                 columns.append(pa.array([o.covered / int(seeds.sizes[o.item]) for _, o in found], pa.float64()))
                 columns += [pa.array([o[k] for _, o in found], pa.int64()) for k in range(1, 6)]
                 if found:
@@ -196,7 +197,9 @@ def find_contamination(
 
         part = docs.select(doc_id, text).mapInArrow(match, schema)
         result = part if result is None else result.unionAll(part)
-    return result
+    # Every item that has the text is reported.
+    items = benchmark.where(F.col(item_text).isNotNull()).select(_text_key(item_text).alias("_key"), F.col(item_id).alias("_item"))
+    return result.join(items, "_key").select(doc_id, F.col("_item").alias(item_id), *figures)
 
 
 def drop_contaminated(
@@ -204,7 +207,6 @@ def drop_contaminated(
     benchmark: DataFrame,
     *,
     text: str = "text",
-    item_id: str = "item_id",
     item_text: str = "text",
     run: int = 5,
     coverage: float = 0.5,
@@ -216,7 +218,7 @@ def drop_contaminated(
     The rules are those of ``find_contamination``.
     """
     place = [c.lower() for c in docs.columns].index(text.lower())
-    for seeds in _seed_blocks(benchmark, item_id, item_text, run, min_chars, block_words):
+    for seeds in _seed_blocks(benchmark, item_text, run, min_chars, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from folio.llm import words
+from folio.llm import decontamination, words
 from folio.llm.decontamination import drop_contaminated, find_contamination, tile
 from folio.llm.jaccard_join import similar_documents
 from folio.llm.language_id import fit_languages, identify_languages
@@ -229,6 +229,16 @@ def test_contamination_by_short_items_and_scripts_without_spaces(spark):
     assert sorted(r["doc_id"] for r in drop_contaminated(rows, items).collect()) == [2, 3, 4]
 
 
+def test_repeated_benchmark_texts_are_seeded_once(spark):
+    item = prose(50, 40)
+    items = spark.createDataFrame([*((i, item) for i in range(50)), (None, item), (50, prose(52, 40))], "item_id int, text string")
+    blocks = list(decontamination._seed_blocks(items, "text", 5, 20, 2_000_000))
+    assert [len(b.ids) for b in blocks] == [2]
+    rows = spark.createDataFrame([(1, "lead " + item)], "doc_id long, text string")
+    found = find_contamination(rows, items).collect()
+    assert Counter(r["item_id"] for r in found) == Counter([*range(50), None])
+
+
 def test_tiles_never_overlap():
     places = [(0, 0), (1, 1), (2, 2), (2, 0), (7, 2)]  # a run of 5, and shorter ones that touch it
     assert tile(places, 3) == [(5, 0, 0)]
