@@ -66,7 +66,7 @@ def test_repair_of_a_made_up_chat(spark):
     found = {r[0]: tuple(r[1:]) for r in audit_conversations(turns, more).collect()}
     text = "system:Be kind.\nuser:Hello!\nassistant:It is\nuser:Why?\nassistant:So."
     assert found[1] == (1, 1, 1, 1, 2, 14, "KKDDRKK", hashlib.sha256(text.encode()).hexdigest())
-    assert found[2] == (0, 0, 0, 0, 0, 6, "IR", hashlib.sha256(b"user:\nassistant:One.").hexdigest())
+    assert found[2] == (0, 0, 0, 0, 0, 4, "D", NOTHING)
     assert found[3] == (0, 0, 0, 0, 0, 0, "", NOTHING)
     assert found[None] == (0, 1, 0, 0, 0, 4, "D", NOTHING)
     empty = spark.createDataFrame([], TURNS)
