@@ -117,3 +117,26 @@ def element_text(markup: Column) -> Column:
         markup.contains("<"), F.regexp_replace(markup, r"<[^>]*>", "")
     ).otherwise(markup)
     return decode_references(no_tags)
+
+
+_QUOTED = r"""(?:"[^"]*"|'[^']*')"""
+
+
+def attribute_values(markup: Column, element: str, attribute: str, prefixed: bool = False) -> Column:
+    """The values of an attribute of all elements ``element``, in file order and as written.
+
+    Names match in any case; with ``prefixed`` also behind any namespace
+    prefix. Elements without the attribute, or whose tag is cut off by the end
+    of the text, add nothing.
+    """
+    prefix = r"(?:[\w.-]+:)?" if prefixed else ""
+    before = rf"""(?:[^"'>]*{_QUOTED})*?[^"'>]*?\s"""
+    after = rf"""(?:[^"'>]*+{_QUOTED})*+[^"'>]*+>"""
+    tag = rf"(?i)<{prefix}{element}(?=\s){before}{prefix}{attribute}\s*=\s*({_QUOTED}){after}"
+    quoted = F.regexp_extract_all(markup, F.lit(tag), F.lit(1))
+    return F.transform(quoted, lambda v: F.substring(v, F.lit(2), F.length(v) - 2))
+
+
+def split_at(markup: Column, element: str) -> Column:
+    """The markup cut before each start of an element ``element``."""
+    return F.split(markup, rf"(?i)<(?={element}[\s/>])", -1)

@@ -50,3 +50,12 @@ def volume_number(file_name: Column) -> Column:
 def digits_to_int(c: Column) -> Column:
     """An all-digit string as an integer, leading zeros dropped; else null."""
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
+
+
+# A word: letters, marks (such as combining accents) and decimal digits.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def words(c: Column) -> Column:
+    """The words of a text in lower case, in order, accents kept."""
+    return F.transform(F.regexp_extract_all(c, F.lit(WORD), F.lit(0)), F.lower)

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from folio.functions.text import collapse_ws, digits_to_int, has_visible_text, shard_key, volume_number
 from folio.schemas import TEXT_LINES
+from folio.sources.newest import PARTS, merge_newest
 
 # A whole file as one element, then an empty list: see volume_pages.
 _PAIRS = "array<array<array<variant>>>"
@@ -140,12 +142,6 @@ def stored_volumes(records: DataFrame) -> DataFrame:
     return records.select("number", "text_lines", "identifier")
 
 
-def distinct_volumes(records: DataFrame) -> DataFrame:
-    """One record per ``(identifier, file_name)``: a repeated catalogue row
-    repeats its records, but they are the same volume."""
-    return records.dropDuplicates(["identifier", "file_name"])
-
-
 def full_text(text_lines: Column) -> Column:
     """Page texts joined by spaces, white space runs collapsed, ends trimmed."""
     return collapse_ws(F.array_join(text_lines["text"], " "))
@@ -316,3 +312,43 @@ def catalogue_names(catalog: DataFrame) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# A stored volume of the newest version: '' and unmatched files keep a row without books, so that an older version
+# that comes late doesn't return.
+CURRENT_VOLUME = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modified_at", TimestampType()),
+        StructField("identifiers", ArrayType(StringType())),
+        StructField("number", IntegerType()),
+        StructField("text_lines", TEXT_LINES),
+    ]
+)
+
+
+def merge_volumes(catalog: DataFrame, files: DataFrame, table: str, parts: int = PARTS) -> DataFrame:
+    """Merge delivered volume files into the stored volumes at ``table``, newest version first.
+
+    ``files`` are deliveries ``(path, content, modified_at)`` in any order. Only
+    versions that are newer than the stored ones are matched to the catalogue
+    and decoded; one that a book claims and that isn't a list of pages fails
+    the job, and the table stays as it was. Returns ``current_volumes``.
+    """
+    ids = book_identifiers(catalog)
+
+    def decode(fresh: DataFrame) -> DataFrame:
+        matched = match_volumes(ids, volume_file_names(fresh)).groupBy("path").agg(F.collect_set("identifier").alias("identifiers"))
+        pages = F.when(F.col("identifiers").isNotNull(), volume_pages(F.col("content"), strict=True))
+        number = volume_number(split_path(F.col("path"))[1])
+        return fresh.join(matched, "path", "left").select(
+            "path", "modified_at", "identifiers", number.alias("number"), pages.alias("text_lines")
+        )
+
+    wanted = files.select("path", "content", "modified_at")
+    return current_volumes(merge_newest(wanted, table, CURRENT_VOLUME, key="path", prepare=decode, parts=parts))
+
+
+def current_volumes(stored: DataFrame) -> DataFrame:
+    """One row for each stored volume and book that claims it."""
+    return stored.select("path", F.explode("identifiers").alias("identifier"), "number", "text_lines", "modified_at")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from folio.functions.markup import (
     element_text,
@@ -20,7 +21,7 @@ from folio.functions.markup import (
 )
 from folio.functions.settings import setting_values, typed_metrics
 from folio.schemas import METRIC_COLUMNS, METRICS, REPORT_COLUMNS
-from folio.session import shared_folder
+from folio.sources.newest import PARTS, merge_newest
 
 ALTO = "alto"
 METS = "mets"
@@ -55,7 +56,7 @@ def _identity(corpus: DataFrame) -> list[str]:
     return ["file_name", "modified_at"] if "modified_at" in corpus.columns else ["file_name"]
 
 
-def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+def once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     # Evaluate ``exprs`` exactly once per row. Wrapping them in a one-element
     # generator stops the optimizer from inlining them into every later
     # reference (a pushed-down filter would otherwise copy the whole regex
@@ -64,79 +65,86 @@ def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
-def parse_pages(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Every non-empty file with its format, settings, values and metrics.
+def read_markup(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Files with what their format is told from, in place of ``content``.
 
-    Columns added: ``format``, ``has_settings``, ``settings`` (the text of the
-    first settings element of the first OCR step), ``values``, the nine typed
-    metrics, ``valid`` and ``reason`` (why a file with settings has no metrics
-    row). ``content`` is dropped after the first stage, so nothing after it
-    carries the file body. Files with empty content are skipped unless
-    ``keep_empty``; kept, they have a null format and are never valid.
+    ``_markup`` is the body of a page data file without comments.
+    ``file_format`` reads these columns.
     """
     keep = [c for c in corpus.columns if c != "content"]
     name = F.col("file_name")
     # The body is evaluated once even when it is itself an expression (a
     # rendered or decoded file): the filter and the lookups below refer to it
     # several times.
-    bodies = _once(corpus, keep, _body=F.col("content"))
+    bodies = once(corpus, keep, _body=F.col("content"))
     content = F.col("_body")
     nonempty = F.length(content) > 0
-    source = bodies if keep_empty else bodies.where(nonempty)
-
-    # Stage 1: everything that reads the file body. Comments are removed once;
-    # only the body of the first OCR step travels on.
     by_name = (
         F.when(~nonempty, F.lit(None).cast("string"))
         .when(~name.contains(".xml"), F.lit(OTHER))
         .when(name.contains("_mets.xml"), F.lit(METS))
     )
-    markup = source.select(
+    return (bodies if keep_empty else bodies.where(nonempty)).select(
         *keep,
         by_name.alias("_by_name"),
         nonempty.alias("_nonempty"),
         F.when(is_data_file(name), strip_comments(content)).alias("_markup"),
     )
-    body = F.col("_markup")
-    is_alto = F.col("_by_name").isNull() & F.col("_nonempty") & has_element(body, STEP_TAG)
-    fmt = F.when(F.col("_nonempty"), F.coalesce(
-        F.col("_by_name"),
-        F.when(is_alto, F.lit(ALTO))
-        .when(has_element(body, BL_TAG), F.lit(BL_NEWSPAPER))
-        .otherwise(F.lit(OTHER)),
-    ))
-    stage1 = _once(
-        markup,
-        keep,
-        format=fmt,
-        _step=F.when(is_alto, first_element_body(body, STEP_TAG)),
-    )
+
+
+def _is_alto() -> Column:
+    return F.col("_by_name").isNull() & F.col("_nonempty") & has_element(F.col("_markup"), STEP_TAG)
+
+
+def file_format() -> Column:
+    """The format of a file from ``read_markup``; null for an empty one."""
+    found = F.when(_is_alto(), F.lit(ALTO)).when(has_element(F.col("_markup"), BL_TAG), F.lit(BL_NEWSPAPER)).otherwise(F.lit(OTHER))
+    return F.when(F.col("_nonempty"), F.coalesce(F.col("_by_name"), found))
+
+
+def parse_pages(corpus: DataFrame, keep_empty: bool = False, also: dict[str, Column] | None = None) -> DataFrame:
+    """Every non-empty file with its format, settings, values and metrics.
+
+    Columns added: ``format``, ``has_settings``, ``settings`` (the text of the
+    first settings element of the first OCR step), ``values``, the nine typed
+    metrics, ``valid`` and ``reason`` (why a file with settings has no metrics
+    row). ``content`` is dropped after the first stage, so nothing after it
+    carries the file body. Files with empty content are skipped unless
+    ``keep_empty``; kept, they have a null format and are never valid.
+    ``also`` names further columns to read from the body, ``_markup``.
+    """
+    keep = [c for c in corpus.columns if c != "content"]
+    # Stage 1: everything that reads the file body. Comments are removed once;
+    # only the body of the first OCR step travels on.
+    step_body = F.when(_is_alto(), first_element_body(F.col("_markup"), STEP_TAG))
+    stage1 = once(read_markup(corpus, keep_empty), keep, format=file_format(), _step=step_body, **(also or {}))
+    keep += [*(also or {})]
 
     # Stage 2: the settings element of the first step, as text.
     step = F.col("_step")
     has_settings = (F.col("format") == ALTO) & F.coalesce(
         has_element(step, SETTINGS_TAG), F.lit(False)
     )
-    stage2 = _once(
+    stage2 = once(
         stage1,
         keep + ["format"],
         has_settings=has_settings,
         _settings_markup=F.when(has_settings, first_element_body(step, SETTINGS_TAG)),
     )
-    stage3 = _once(
+    stage3 = once(
         stage2,
         keep + ["format", "has_settings"],
         settings=element_text(F.col("_settings_markup")),
     )
 
     # Stage 3: values by position, then typed metrics.
-    stage4 = _once(
+    stage4 = once(
         stage3,
         keep + ["format", "has_settings", "settings"],
         values=F.when(F.col("has_settings"), setting_values(F.col("settings"))),
     )
     values = F.col("values")
-    stage5 = _once(
+    stage5 = once(
         stage4,
         keep + ["format", "has_settings", "settings", "values"],
         **{n: c for n, c in zip(METRIC_COLUMNS, typed_metrics(values))},
@@ -151,7 +159,7 @@ def parse_pages(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
         .when(F.size(values) < 9, F.lit(TOO_FEW_LINES))
         .otherwise(F.lit(BAD_VALUE))
     )
-    return _once(
+    return once(
         stage5,
         keep + ["format", "has_settings", "settings", "values", *METRIC_COLUMNS],
         valid=F.coalesce(valid, F.lit(False)),
@@ -318,62 +326,23 @@ def corpus_report_by_title(corpus: DataFrame) -> DataFrame:
     )
 
 
-def latest_metrics(corpus: DataFrame) -> DataFrame:
-    """One current metrics row per path: its newest version's, if any.
-
-    The version with the greatest ``modified_at`` wins, whatever order the
-    rows come in; when that version yields no metrics the path is absent.
-    Only narrow parsed rows are shuffled, grouped by path.
-    """
-    pages = parse_pages(corpus, keep_empty=True).where(F.col("modified_at").isNotNull())
-    latest = pages.groupBy("file_name").agg(
-        F.max_by(
-            F.struct("modified_at", "valid", *METRIC_COLUMNS), F.col("modified_at")
-        ).alias("v")
-    )
-    return latest.where("v.valid").select(
-        "file_name",
-        "v.modified_at",
-        *[F.col(f"v.{c}").cast(METRICS[c].dataType).alias(c) for c in METRIC_COLUMNS],
-    )
+# A path's newest version, also if it yields no metrics.
+NEWEST_METRICS = StructType([METRICS["file_name"], StructField("modified_at", TimestampType()), StructField("valid", BooleanType())])
+for _metric in METRIC_COLUMNS:
+    NEWEST_METRICS.add(METRICS[_metric])
 
 
-def _newest_versions(pages: DataFrame) -> DataFrame:
-    # One row per path: the parse of the delivery with the greatest write time.
-    version = F.struct("modified_at", "valid", *METRIC_COLUMNS)
-    return pages.groupBy("file_name").agg(F.max_by(version, F.col("modified_at")).alias("v")).select(
-        "file_name", "v.*"
-    )
-
-
-def merge_latest(corpus: DataFrame, table: str) -> DataFrame:
+def merge_latest(corpus: DataFrame, table: str, parts: int = PARTS) -> DataFrame:
     """Merge delivered files into the keyed table of newest versions at ``table``.
 
     The table holds, per ``file_name``, the newest delivery seen so far, with
     ``valid`` false when that delivery yields no metrics (so an older version
-    arriving late cannot bring the path back). Merging is a union with the
-    stored rows and a max by ``modified_at`` per path; the result is
-    checkpointed before it replaces the table, so the table can be read and
-    rewritten in one job, and merging the same files again changes nothing.
-    Returns the merged table.
+    arriving late cannot bring the path back). Files are parsed first, so that
+    only short rows are compared and merged. Returns the merged table.
     """
-    spark = corpus.sparkSession
-    incoming = _newest_versions(
-        parse_pages(corpus, keep_empty=True).where(F.col("modified_at").isNotNull())
-    )
-    schema = incoming.schema
-    try:
-        stored = spark.read.schema(schema).parquet(table)
-        stored.limit(1).collect()
-        merged = _newest_versions(stored.unionByName(incoming))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = incoming
-    shared_folder(spark)
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    pages = parse_pages(corpus, keep_empty=True)
+    rows = pages.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in NEWEST_METRICS])
+    return merge_newest(rows, table, NEWEST_METRICS, key="file_name", parts=parts)
 
 
 def current_metrics(table: DataFrame) -> DataFrame:

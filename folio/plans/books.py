@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import shard_key as shard_of
 from folio.functions.text import volume_number as volume_number_of
-from folio.operators import books
+from folio.operators import book_words, books
 from folio.schemas import CATALOG
 from folio.sources.sinks import lookup, write_library
 from folio.sources.tables import read_table
@@ -56,14 +56,14 @@ def book_volume_join(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, tables: str) -> DataFrame:
+def _records(spark: SparkSession, tables: str, catalog: DataFrame) -> DataFrame:
     contents = books.volume_contents(volume_files(spark, tables))
-    return books.volume_records(books.match_volumes(catalogue(spark, tables), contents))
+    return books.volume_records(books.match_volumes(catalog, contents))
 
 
 def volume_records(spark: SparkSession, tables: str) -> DataFrame:
     """One stored volume record per matched file; invalid matched JSON fails."""
-    return books.stored_volumes(_records(spark, tables))
+    return books.stored_volumes(_records(spark, tables, catalogue(spark, tables)))
 
 
 def volumes_per_book(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +81,8 @@ def ingest_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _volumes(spark: SparkSession, tables: str) -> DataFrame:
-    return books.distinct_volumes(_records(spark, tables))
+    # Repeated catalogue rows go before the match, when a row is still a short identifier.
+    return _records(spark, tables, books.book_identifiers(catalogue(spark, tables)))
 
 
 def volume_full_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,13 +167,27 @@ def library_replace_sink(spark: SparkSession, tables: str) -> DataFrame:
 def lookup_books(spark: SparkSession, identifiers, database: str = "library") -> DataFrame:
     """Stored books with the given identifiers and their stored volume rows.
 
-    Both lookups prune to the buckets of the requested keys; the tables share
-    their bucketing, so the count per book joins without a shuffle.
+    Both lookups prune to the buckets of the requested keys, which may also be
+    a table of identifiers; the stored tables share their bucketing, so the
+    count per book joins without a shuffle.
     """
-    keys = list(identifiers)
+    keys = identifiers if isinstance(identifiers, DataFrame) else list(identifiers)
     meta = lookup(spark, f"{database}.metadata", keys).select("identifier", "title", "number_of_volumes")
     vols = lookup(spark, f"{database}.volumes", keys).groupBy("identifier").agg(F.count("*").alias("volume_rows"))
     return meta.join(vols, "identifier", "left").select(
         "identifier", "title", "number_of_volumes",
         F.coalesce(F.col("volume_rows"), F.lit(0)).cast("bigint").alias("volume_rows"),
     )
+
+
+def book_word_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each word occurs in the books of each decade."""
+    decades = book_words.dated_books(catalogue(spark, tables))
+    return book_words.word_trends(books.page_rows(_records(spark, tables, decades)), decades)
+
+
+def volume_text_search(spark: SparkSession, tables: str, wanted: tuple[str, ...] = ("Lan", "OST", "ith")) -> DataFrame:
+    """Store a word index of all volumes and search it for the ``wanted`` words."""
+    store = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/folio_word_index"
+    book_words.store_word_index(volume_pages(spark, tables), "library.words", store)
+    return book_words.search_words(spark, "library.words", wanted)

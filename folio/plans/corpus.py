@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import ocr
+from folio.operators import newspapers, ocr
+from folio.operators.accuracy import estimate_accuracy
 from folio.operators.analysis import quality_figures, rounded_accuracy
 from folio.operators.distributions import (
     approx_quantiles,
@@ -23,7 +24,7 @@ from folio.operators.distributions import (
 )
 from folio.session import shared_folder
 from folio.sources.files import read_metrics_csv, read_xml_corpus
-from folio.sources.sinks import write_metrics, write_metrics_csv
+from folio.sources.sinks import write_metrics, write_metrics_csv, write_pages
 from folio.sources.tables import read_table
 
 PAGE_FILES = "page_files"
@@ -88,11 +89,6 @@ def data_file_filter(spark: SparkSession, tables: str) -> DataFrame:
     return ocr.data_files(read_table(spark, tables, PAGE_FILES))
 
 
-def ocr_metrics_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """One current metrics row per path: the newest delivery's, if it has one."""
-    return ocr.latest_metrics(page_files(spark, tables))
-
-
 def _title_accuracy(spark: SparkSession, tables: str, with_year: bool) -> DataFrame:
     metrics = ocr_metrics(spark, tables)
     keys = [ocr.title_of(F.col("file_name")).alias("title")]
@@ -193,3 +189,20 @@ def metrics_csv_export(spark: SparkSession, tables: str) -> DataFrame:
 def ocr_issue_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per newspaper issue: files, ALTO pages, pages with metrics, accuracy."""
     return ocr.issue_coverage(page_files(spark, tables))
+
+
+def newspaper_text_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Turn every current ALTO page into plain text and store it, replacing earlier output; read back."""
+    target = metrics_location(spark, "newspaper_text")
+    write_pages(newspapers.page_texts(page_files(spark, tables)), target)
+    return spark.read.parquet(target)
+
+
+def mets_page_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages that each issue's METS file lists against those delivered."""
+    return newspapers.listed_pages(page_files(spark, tables))
+
+
+def page_accuracy_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """The accuracy of every ALTO page as estimated without its own evaluation."""
+    return estimate_accuracy(page_files(spark, tables))

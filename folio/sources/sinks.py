@@ -27,6 +27,11 @@ def write_metrics(metrics: DataFrame, path: str, max_files: int = MAX_FILES) ->
     typed.coalesce(max_files).write.mode("overwrite").parquet(path)
 
 
+def write_pages(pages: DataFrame, path: str, max_files: int = MAX_FILES) -> None:
+    """Replace the Parquet dataset of page texts at ``path``, in at most ``max_files`` files."""
+    pages.coalesce(max_files).write.mode("overwrite").parquet(path)
+
+
 def with_row_index(df: DataFrame, name: str = "_c0") -> DataFrame:
     """Adds a distinct index ``0 .. n-1`` to every row, without one big task.
 
@@ -80,17 +85,68 @@ def write_metrics_csv(metrics: DataFrame, path: str) -> None:
     )
 
 
-def _save_bucketed(df: DataFrame, table: str, path: str, buckets: int) -> None:
+def _save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
+    # Dealt by key first, each bucket is one file.
     (
-        df.write.mode("error")
+        df.repartition(buckets, key)
+        .write.mode("error")
         .format("parquet")
-        .bucketBy(buckets, "identifier")
-        .sortBy("identifier")
+        .bucketBy(buckets, key)
+        .sortBy(key)
         .option("path", path)
         .saveAsTable(table)
     )
 
 
+def _layout(spark: SparkSession, table: str) -> tuple:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return spark.table(table).schema, [r.data_type for r in described if r.col_name in ("Num Buckets", "Bucket Columns", "Sort Columns")]
+
+
+def _point_to(spark: SparkSession, table: str, loaded: str, path: str) -> None:
+    """Let the name ``table`` stand for the rows that were loaded as ``loaded``."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {loaded} RENAME TO {table}")
+    elif _layout(spark, table) == _layout(spark, loaded):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")  # in one step: the table is there at any time
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE {loaded}")
+    else:  # columns or buckets have changed, so the table has to be made anew
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {loaded} RENAME TO {table}")
+
+
+def replace_tables(tables: dict[str, DataFrame], store: str, key: str, buckets: int = 64) -> None:
+    """Replace stored tables, given by name, with one load each.
+
+    Loads go to a new folder below ``store``. Only when all are complete do
+    the tables' names point to them, in the order given, so a broken input
+    changes nothing, and readers that began on an earlier load finish on its
+    files. Delete those once no reader needs them. If the job stops while
+    names change, the remaining tables keep their earlier rows. Only a load
+    with other columns or buckets leaves its table missing for a moment.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    load = f"load_{uuid.uuid4().hex}"
+    paths = {name: f"{store.rstrip('/')}/{load}/{name.split('.')[-1]}" for name in tables}
+    for database in {name.split(".")[0] for name in tables if "." in name}:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    try:
+        for name, rows in tables.items():
+            _save_bucketed(rows, f"{name}_{load}", paths[name], key, buckets)
+    except Exception:
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}_{load}")
+        raise
+    for name in tables:
+        _point_to(spark, name, f"{name}_{load}", paths[name])
+
+
+def replace_table(rows: DataFrame, table: str, store: str, key: str, buckets: int = 64) -> None:
+    """Replace one stored table, as ``replace_tables`` does."""
+    replace_tables({table: rows}, store, key, buckets)
+
+
 def write_library(
     books: DataFrame,
     volumes: DataFrame,
@@ -98,39 +154,25 @@ def write_library(
     database: str = "library",
     buckets: int = 64,
 ) -> None:
-    """Replace the ``metadata`` and ``volumes`` tables of a book store.
-
-    Each load goes to a new folder below ``store``. Only when both tables are
-    complete do their names point to it, volumes first and metadata last, so a
-    broken input changes nothing, and readers that began on an earlier load
-    finish on its files. Delete those once no reader needs them. Both tables
-    are bucketed and sorted by
-    ``identifier``, so a lookup reads only the buckets of its keys and the
-    two tables join without a shuffle.
+    """Replace the ``metadata`` and ``volumes`` tables of a book store, volumes first.
+
+    Both tables are bucketed and sorted by ``identifier``, so a lookup reads
+    only the buckets of its keys and the two tables join without a shuffle.
     """
-    spark = books.sparkSession
-    load = f"load_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    loaded = {"volumes": volumes, "metadata": books}
-    try:
-        for name, rows in loaded.items():
-            _save_bucketed(rows, f"{database}.{name}_{load}", f"{store.rstrip('/')}/{load}/{name}", buckets)
-    except Exception:
-        for name in loaded:
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}_{load}")
-        raise
-    for name in loaded:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"ALTER TABLE {database}.{name}_{load} RENAME TO {database}.{name}")
+    replace_tables({f"{database}.volumes": volumes, f"{database}.metadata": books}, store, "identifier", buckets)
 
 
-def lookup(spark: SparkSession, table: str, identifiers: Iterable[str]) -> DataFrame:
-    """Rows of a bucketed store table whose identifier is one of ``identifiers``.
+def lookup(spark: SparkSession, table: str, keys: Iterable[str] | DataFrame, column: str = "identifier") -> DataFrame:
+    """Rows of a bucketed store table whose ``column`` is one of ``keys``.
 
     A literal ``isin`` lets the scan prune to the buckets of those keys; the
     session's automatic choice of bucketed scans is turned off so that a
     filter-only query keeps that pruning. Matching is exact and case-sensitive.
+    Too many keys for a list may come as a table, whose first column holds
+    them: it is joined by bucket, and the store isn't shuffled.
     """
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    keys = sorted(set(identifiers))
-    return spark.table(table).where(F.col("identifier").isin(keys))
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
+        return spark.table(table).join(wanted, column, "left_semi")
+    return spark.table(table).where(F.col(column).isin(sorted(set(keys))))
