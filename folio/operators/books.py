@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from folio.functions.text import collapse_ws, digits_to_int, has_visible_text, shard_key, volume_number
+from folio.operators.stages import once
 from folio.schemas import TEXT_LINES
 from folio.sources.newest import PARTS, merge_newest
 
@@ -129,12 +130,8 @@ def volume_records(matched: DataFrame) -> DataFrame:
     files are decoded, so a broken orphan can never fail the job. A matched
     file that is not valid fails it.
     """
-    return matched.select(
-        volume_number(F.col("file_name")).alias("number"),
-        volume_pages(F.col("content"), strict=True).alias("text_lines"),
-        "identifier",
-        "file_name",
-    )
+    number, pages = volume_number(F.col("file_name")), volume_pages(F.col("content"), strict=True)
+    return once(matched, ["identifier", "file_name"], number=number, text_lines=pages)
 
 
 def stored_volumes(records: DataFrame) -> DataFrame:

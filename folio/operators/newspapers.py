@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.markup import attribute_values, decode_references, split_at, strip_comments
-from folio.operators.ocr import ALTO, METS, file_format, once, read_markup, title_of
+from folio.operators.ocr import ALTO, METS, file_format, read_markup, title_of
+from folio.operators.stages import once
 
 
 def newest_versions(files: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from folio.functions.markup import (
     strip_comments,
 )
 from folio.functions.settings import setting_values, typed_metrics
+from folio.operators.stages import once
 from folio.schemas import METRIC_COLUMNS, METRICS, REPORT_COLUMNS
 from folio.sources.newest import PARTS, merge_newest
 
@@ -56,15 +57,6 @@ def _identity(corpus: DataFrame) -> list[str]:
     return ["file_name", "modified_at"] if "modified_at" in corpus.columns else ["file_name"]
 
 
-def once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
-    # Evaluate ``exprs`` exactly once per row. Wrapping them in a one-element
-    # generator stops the optimizer from inlining them into every later
-    # reference (a pushed-down filter would otherwise copy the whole regex
-    # chain into its condition, once per use).
-    fields = [e.alias(n) for n, e in exprs.items()]
-    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
-
-
 def read_markup(corpus: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Files with what their format is told from, in place of ``content``.
 

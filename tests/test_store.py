@@ -54,10 +54,12 @@ def test_ingest_replaces_and_validates(spark, scratch):
     assert spark.table("store_test.metadata").count() == 4
     assert spark.table("store_test.volumes").count() == 3
 
-    found = plans.lookup_books(spark, ["006000007", "00600000", "missing"], database="store_test")
-    assert [(r.identifier, r.number_of_volumes, r.volume_rows) for r in found.collect()] == [("006000007", 1, 1)]
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "SelectedBucketsCount: 1 out of 4" in plan or "SelectedBucketsCount" in found._jdf.queryExecution().toString()
+    wanted = ["006000007", "00600000", "missing"]
+    for keys in (wanted, spark.createDataFrame([(k,) for k in wanted * 2], "key string")):
+        found = plans.lookup_books(spark, keys, database="store_test")
+        assert [(r.identifier, r.number_of_volumes, r.volume_rows) for r in found.collect()] == [("006000007", 1, 1)]
+    plan = lookup(spark, "store_test.metadata", ["006000007"])._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 1 out of 4" in plan
 
 
 def _metrics(spark):
@@ -104,3 +106,34 @@ def test_a_reload_leaves_begun_readers_their_files_and_a_failed_one_changes_noth
     with pytest.raises(Exception, match="broken"):
         load("bad", broken=True)
     assert lookup(spark, "reloaded.metadata", ["000000001"]).first()["title"] == "new"
+
+
+def test_a_reload_that_stops_while_names_change_leaves_readable_tables(spark, scratch, monkeypatch):
+    def load(value):
+        books = spark.createDataFrame([("000000001", value)], "identifier string, title string")
+        write_library(books, books.withColumnRenamed("title", "v"), scratch, "stopped", buckets=2)
+
+    load("old")
+    sql = type(spark).sql
+    changes = []
+
+    def stop_after(allowed):
+        def run(self, query, *args, **options):
+            if query.startswith(("ALTER", "DROP")):
+                changes.append(query)
+                if len(changes) > allowed:
+                    raise InterruptedError(query)
+            return sql(self, query, *args, **options)
+
+        return run
+
+    for allowed in range(4):
+        changes.clear()
+        monkeypatch.setattr(type(spark), "sql", stop_after(allowed))
+        with pytest.raises(InterruptedError):
+            load(f"new{allowed}")
+        monkeypatch.setattr(type(spark), "sql", sql)
+        for table in ("metadata", "volumes"):
+            assert spark.table(f"stopped.{table}").count() == 1
+    load("last")
+    assert spark.table("stopped.metadata").first()["title"] == spark.table("stopped.volumes").first()["v"] == "last"
