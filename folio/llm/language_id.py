@@ -58,27 +58,27 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn to tell the values of ``lang`` apart from about ``sample`` rows.
 
-    The sample is drawn evenly over the languages; rows without a language or
-    a letter are left out. Only its hashed sequences reach the driver: two
-    kilobytes a row.
+    The sample is drawn evenly over the languages by a hash of the text, so it
+    doesn't depend on how the table is read; rows without a language or a
+    letter are left out. Only its hashed sequences are moved: two kilobytes a
+    row.
     """
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    sizes = known.groupBy(lang).count()
-    share = F.lit(float(sample)) / F.greatest(F.lit(sizes.count()), F.lit(1)) / F.col("count")
-    draw = F.pmod(F.xxhash64(text, F.monotonically_increasing_id()), F.lit(1 << 40)) / float(1 << 40)
-    drawn = (
-        known.select(F.lower(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw"))
-        .join(sizes.select(F.col(lang).alias("lang"), share.alias("share")), "lang")
-        .where("draw < share")
-        .select("text", F.col("lang").cast("string").alias("lang"))
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.lower(text).alias("text"), F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("hash")
     )
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()  # one row for each language
+    shares = [F.when(F.col("lang") == r["lang"], float(sample) / len(sizes) / r["n"]) for r in sizes]
+    draw = F.pmod("hash", F.lit(1 << 40)) / float(1 << 40)
+    drawn = known.where(draw < F.coalesce(*shares, F.lit(0.0)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [row.tobytes() for b in _blocks(batch.column(0)) for row in np.packbits(b > 0, axis=1)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(packed, pa.binary())], ["lang", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(packed, pa.binary())], ["lang", "hash", "bits"])
 
-    rows = sorted(drawn.mapInArrow(features, "lang string, bits binary").limit(2 * sample).collect())
+    # Copies of a text are one lesson, however many there are.
+    lessons = drawn.mapInArrow(features, "lang string, hash long, bits binary").distinct()
+    rows = sorted(lessons.orderBy("hash", "lang").limit(2 * sample).select("lang", "bits").collect())
     languages = sorted({r["lang"] for r in rows})
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))

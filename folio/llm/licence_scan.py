@@ -43,6 +43,7 @@ class LicenceAutomaton:
         offsets = np.concatenate([[0], np.cumsum([len(t.encode()) for _, t, _ in texts])])
         words = split_words(data, offsets, ALPHANUMERIC)
         self.pairs = np.unique(windows(words, 2)[0])
+        self.singles = words.hashes[words.first[:-1][np.diff(words.first) == 1]]
         self.texts = [(label, int(n), phrase) for (label, _, phrase), n in zip(texts, np.diff(words.first))]
         ends: list[list[tuple[int, int]]] = [[]]
         for k, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
@@ -178,15 +179,16 @@ def scan_licences(
             for row, data, offsets in text_runs(batch.column(1)):
                 words = split_words(data, offsets, ALPHANUMERIC)
                 numbers.append(np.diff(words.first))
-                # Every run of two or more words consists of pairs that some notice has.
+                # A run that some notice has consists of pairs it has, or is a phrase of one word.
                 pairs, at = windows(words, 2)
-                at = at[np.isin(pairs, automaton.pairs)]
-                text_of = np.searchsorted(words.first, at, "right") - 1
-                breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(text_of) != 0)) + 1
+                on = np.zeros(len(words.hashes) + 1, bool)  # whether a word goes on to the next one
+                on[at[np.isin(pairs, automaton.pairs)]] = True
+                able = np.flatnonzero(on[:-1] | np.append(False, on[:-2]) | np.isin(words.hashes, automaton.singles))
+                breaks = np.flatnonzero(~on[able[:-1]]) + 1
                 runs: dict[int, list[tuple[int, int, int]]] = {}
-                for part in np.split(at, breaks) if len(at) else []:
+                for part in np.split(able, breaks) if len(able) else []:
                     k = int(np.searchsorted(words.first, part[0], "right")) - 1
-                    stretch = words.hashes[part[0] : part[-1] + 2].tolist()
+                    stretch = words.hashes[part].tolist()
                     found, long = automaton.scan(stretch, int(part[0] - words.first[k]))
                     spans[row + k] += [dict(zip(span.names, f)) for f in found]
                     if long:

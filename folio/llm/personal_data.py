@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Collection, Iterator
+from hashlib import blake2b
 from itertools import accumulate
 
 import pyarrow as pa
@@ -32,10 +33,10 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"\b[A-Za-z0-9]{16,}\b")
 _SIGN = re.compile(r"[=:]")
-_LABEL = re.compile(r"([A-Za-z][A-Za-z0-9_-]{1,30})\x20?\Z")
+_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"
 _OPEN = re.compile(r"\x20?[\"']?")
 _VALUE = re.compile(r"[^\s\"',;<>]*")
-_ENDS = 200  # characters at either end that tell long values apart while labels are learned
+_LONG = 400  # characters of a value (or a fifth of them, of a label) that is known by its hash while labels are learned
 
 
 def _digits(value: str) -> list[int]:
@@ -66,19 +67,48 @@ def _is_key(value: str) -> bool:
     return any(c.isdigit() for c in value) and not value.isdigit()
 
 
-def _labelled(text: str) -> Iterator[tuple[str, int, int]]:
-    """Values after a label and a sign: (label and sign, start, end)."""
-    stop = end = 0  # of the last value read, with and without closing marks
+def _short(value: str, most: int) -> str:
+    """The value itself, or if it is long its beginning and a hash of all of it."""
+    return value if len(value) <= most else f"{value[: most // 2]}#{blake2b(value.encode(), digest_size=12).hexdigest()}"
+
+
+def _label(text: str, end: int) -> str:
+    """The name that ends before a sign, in lower case; '' if there is none."""
+    end -= text[end - 1 : end] == " "
+    width = 32
+    while True:
+        before = text[max(0, end - width) : end]
+        name = before[len(before.rstrip(_NAME)) :]
+        if len(name) < width:
+            break
+        width *= 2
+    name = name.lstrip("0123456789_-")
+    return _short(name.lower(), _LONG // 5) if len(name) > 1 else ""
+
+
+def _labelled(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """Values after a label and a sign: (label and sign, start, end, start of the value it lies in)."""
+    outer = stop = end = 0  # of the last value read, with and without closing marks
     for sign in _SIGN.finditer(text):
-        label = _LABEL.search(text[max(0, sign.start() - 33) : sign.start()])
+        label = _label(text, sign.start())
         if not label:
             continue
         start = _OPEN.match(text, sign.end()).end()
         if start >= stop:  # a value inside another ends with it, and isn't read again
             value = _VALUE.match(text, start)
-            stop, end = value.end(), start + len(value[0].rstrip(".)]}!?"))
+            outer, stop, end = start, value.end(), start + len(value[0].rstrip(".)]}!?"))
         if stop - start >= 4 and start < end:
-            yield label[1].lower() + sign[0], start, end
+            yield label + sign[0], start, end, outer
+
+
+def _lessons(text: str) -> Iterator[tuple[str, str, bool]]:
+    """Labelled values to learn from: (label, value, whether its form alone tells that it is an identifier)."""
+    read, forms, name = -1, set(), ""
+    for label, a, b, outer in _labelled(text):
+        if outer != read:
+            read, whole = outer, text[outer:b]
+            forms, name = {(outer + x, outer + y) for x, _, y in spans_by_form(whole)}, _short(whole, _LONG)
+        yield label, text[a:b] if b - a <= _LONG else f"{name}:{a - outer}", (a, b) in forms
 
 
 def spans_by_form(text: str) -> list[tuple[int, int, int]]:
@@ -100,7 +130,7 @@ def all_spans(text: str, contexts: Collection[str]) -> list[tuple[int, int, int]
         starts = [a for a, _, _ in found]
         reach = [0, *accumulate((b for _, _, b in found), max)]  # the furthest end among the first spans
         found += [
-            (a, 4, b) for label, a, b in _labelled(text) if label in contexts and reach[bisect_right(starts, a)] < b
+            (a, 4, b) for label, a, b, _ in _labelled(text) if label in contexts and reach[bisect_right(starts, a)] < b
         ]
     return sorted(set(found))
 
@@ -125,9 +155,7 @@ def learn_contexts(
         for batch in batches:
             pairs = set()
             for value in batch.column(0).to_pylist():
-                for label, a, b in _labelled(value or ""):
-                    found = value[a:b] if b - a <= 2 * _ENDS else value[a : a + _ENDS] + value[b - _ENDS : b]
-                    pairs.add((label, found, any(x == 0 and y == len(found) for x, _, y in spans_by_form(found))))
+                pairs.update(_lessons(value or ""))
             if pairs:
                 columns = [pa.array(c) for c in zip(*sorted(pairs))]
                 yield pa.RecordBatch.from_arrays(columns, ["label", "value", "seed"])
@@ -235,4 +263,5 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         *(number(k).alias(f"n_{k}") for k in FORMS),
         F.sha2(joined_spans(known), 256).alias("base_sha256"),
         joined_spans("spans").alias("spans"),
+        number("secret").alias("n_secret"),
     )
