@@ -54,10 +54,20 @@ def value_counts(values: DataFrame, keys: list[str]) -> DataFrame:
     return values.groupBy(*keys, "x").agg(F.count("*").alias("c"))
 
 
+def stage_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Value counts in slices by key and value, checkpointed so that several statistics can share them.
+
+    Each row keeps the number of its slice. Slices must not be cut again for
+    each use: where a cut falls is drawn from a sample.
+    """
+    shared_folder(counts.sparkSession)
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.repartitionByRange(parts, *keys, "x").withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
 def staged_counts(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Value counts, checkpointed so that several statistics can share them."""
-    shared_folder(values.sparkSession)
-    return value_counts(values, keys).checkpoint()
+    """The value counts of ``values``, staged."""
+    return stage_counts(value_counts(values, keys), keys)
 
 
 def series_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,23 +95,21 @@ def series_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
 def ranked_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Value counts with global ranks: ``r0`` (first 0-based rank) and ``r1``.
 
-    The values of one series are spread over range partitions. Within a
-    partition a running sum gives local ranks; the totals of the partitions
-    before it, a table of one row per partition and series, give the offset.
+    The values of one series are spread over slices. Within a slice a running
+    sum gives local ranks; the totals of the slices before it, a table of one
+    row per slice and series, give the offset. Counts are staged unless they are already.
     """
-    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = counts.repartitionByRange(parts, *keys, "x").withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    if "_slice" not in counts.columns:
+        counts = stage_counts(counts, keys)
     local = Window.partitionBy("_slice", *keys).orderBy("x").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    within = sliced.withColumn("_upto", F.sum("c").over(local))
+    within = counts.withColumn("_upto", F.sum("c").over(local))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = (
-        sliced.groupBy(*keys, "_slice")
+        counts.groupBy(*keys, "_slice")
         .agg(F.sum("c").alias("_total"))
         .withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0)))
         .drop("_total")
@@ -140,7 +148,7 @@ def exact_quantiles(
     for name in probs:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
         # Between equal or infinite neighbours nothing is interpolated.
-        out.append(F.when((frac == 0) | (lo == hi), lo).otherwise(lo + (hi - lo) * frac).alias(name))
+        out.append(F.when((frac == 0) | (lo == hi) | (lo == float("-inf")), lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return picked.select(*out)
 
 

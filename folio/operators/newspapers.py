@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.markup import attribute_values, decode_references, split_at, strip_comments
-from folio.operators.ocr import ALTO, METS, file_format, read_markup, title_of
+from folio.operators.ocr import ALTO, BL_NEWSPAPER, METS, file_format, read_markup, title_of
 from folio.operators.stages import once
 
 
@@ -93,3 +93,33 @@ def listed_pages(files: DataFrame) -> DataFrame:
         .where(name.contains(".xml") & ~name.contains("_mets.xml"))
         .select("folder", "page_file", "listed", "format")
     )
+
+
+def page_dates(files: DataFrame) -> DataFrame:
+    """The title and issue date of every current newspaper page; those without a date are left out."""
+    keep = ["file_name", "modified_at"]
+    found = once(read_markup(files.select(*keep, "content"), keep_empty=True), keep, format=file_format())
+    name = F.col("file_name")
+    pages = newest_versions(found).where(F.col("format").isin(ALTO, BL_NEWSPAPER))
+    return pages.select(title_of(name).alias("title"), issue_date(name).alias("issue_date")).where("issue_date is not null")
+
+
+def issue_calendar(pages: DataFrame) -> DataFrame:
+    """Every issue of each newspaper's run, and those missing from it.
+
+    ``pages`` has the title and issue_date of each page. A weekday is regular
+    for a title in a year if more than half of its issues on it are followed by
+    one seven days later. After an issue on a regular weekday, the following
+    weeks without one are missing, up to the next issue on that weekday; there
+    are none after the last. Returns title, issue_date and pages, 0 for a
+    missing issue. Rows without a title or date are left out.
+    """
+    issues = pages.where("title is not null and issue_date is not null").groupBy("title", "issue_date").agg(F.count("*").alias("pages"))
+    day, weekday, year = F.col("issue_date"), F.dayofweek("issue_date"), F.year("issue_date")
+    following = issues.withColumn("_next", F.lead(day).over(Window.partitionBy("title", weekday).orderBy(day)))
+    weekly = F.coalesce(F.datediff("_next", day) == 7, F.lit(False)).cast("int")
+    regular = F.avg(weekly).over(Window.partitionBy("title", weekday, year)) > 0.5
+    gap = F.when(regular & (F.datediff("_next", day) > 7), F.sequence(F.date_add(day, 7), F.date_sub("_next", 7), F.expr("interval 7 days")))
+    itself = F.array(F.struct("issue_date", "pages"))
+    missing = F.transform(F.coalesce(gap, F.array().cast("array<date>")), lambda d: F.struct(d.alias("issue_date"), F.lit(0).cast("long").alias("pages")))
+    return following.select("title", F.concat(itself, missing).alias("_issues")).select("title", F.inline("_issues"))

@@ -7,7 +7,7 @@ double. Repeated rows of the export are kept and counted.
 
 from __future__ import annotations
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from folio.sources.tables import read_table
 
 METRICS_EXPORT = "metrics_export"
 
-log = logging.getLogger(__name__)
-
 
 def metrics_export(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, METRICS_EXPORT)
@@ -76,8 +74,8 @@ def quality_analysis_job(spark: SparkSession, tables: str) -> DataFrame:
     """The whole analysis of the export: all three figures in long form.
 
     The index column is dropped first. The five rows of ``metrics_preview``
-    are logged, at level INFO, for the analyst to look at.
+    are shown on standard error, for the analyst to look at.
     """
-    log.info("First rows of the export:\n%s", metrics_preview(spark, tables).toPandas().to_string(index=False))
+    print("First rows of the export:", metrics_preview(spark, tables).toPandas().to_string(index=False), sep="\n", file=sys.stderr)
     metrics = drop_index_column(spark, tables)
     return analysis.quality_figures(metrics)

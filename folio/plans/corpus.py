@@ -21,7 +21,9 @@ from folio.operators.distributions import (
     finite_values,
     histogram,
     series_stats,
+    stage_counts,
 )
+from folio.operators.word_variants import word_counts, word_variants
 from folio.session import shared_folder
 from folio.sources.files import read_metrics_csv, read_xml_corpus
 from folio.sources.sinks import write_metrics, write_metrics_csv, write_pages
@@ -103,8 +105,7 @@ def accuracy_by_title_year(spark: SparkSession, tables: str) -> DataFrame:
     keys = ["title", "year"]
     # One pass over the metrics: counts per (title, year, accuracy), unrated
     # values included, shared by the summary and the exact median.
-    shared_folder(spark)
-    everything = rows.groupBy(*keys, F.col("acc").alias("x")).agg(F.count("*").alias("c")).checkpoint()
+    everything = stage_counts(rows.groupBy(*keys, F.col("acc").alias("x")).agg(F.count("*").alias("c")), keys)
     rated = F.col("x").isNotNull() & ~F.isnan("x")
     summary = everything.groupBy(*keys).agg(
         F.sum("c").alias("pages"),
@@ -206,3 +207,8 @@ def mets_page_check(spark: SparkSession, tables: str) -> DataFrame:
 def page_accuracy_estimate(spark: SparkSession, tables: str) -> DataFrame:
     """The accuracy of every ALTO page as estimated without its own evaluation."""
     return estimate_accuracy(page_files(spark, tables))
+
+
+def ocr_word_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Misread forms of frequent words in the text of all current pages."""
+    return word_variants(word_counts(newspapers.page_texts(page_files(spark, tables))))

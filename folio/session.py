@@ -38,14 +38,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged data.
 
     It is the session's ``spark.checkpoint.dir``. When the session names
-    none, a ``_checkpoints`` folder inside the warehouse (which every executor
-    reaches, as tables live there) is set as the checkpoint folder.
+    none, a session on one machine uses the folder ``_checkpoints`` of its
+    warehouse; on a cluster that may be a folder that other machines don't see,
+    so the setting is required there.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
         if not folder:
+            if not sc.master.startswith("local"):
+                raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
             folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir() or folder

@@ -375,8 +375,33 @@ def test_the_page_job_delivers_metrics_and_census(spark, scratch):
         assert [(r.total_files, r.output_records) for r in census.collect()] == [(2, 1)]
 
 
-def test_the_analysis_job_shows_the_first_rows(spark, tables, caplog):
-    caplog.set_level("INFO", logger="folio")
+def test_the_analysis_job_shows_the_first_rows(spark, tables, capsys):
     analysis_plans.quality_analysis_job(spark, tables["sf0.001"])
     first = analysis_plans.metrics_preview(spark, tables["sf0.001"]).first()
-    assert first.file_name in caplog.text
+    assert first.file_name in capsys.readouterr().err
+
+
+def test_exact_quartiles_do_not_depend_on_reused_exchanges(spark):
+    from folio.operators.distributions import exact_quantiles, series_stats, staged_counts
+
+    n = 400_000
+    values = spark.range(n).select(F.lit("s").alias("series"), (F.sqrt(F.col("id") * 1.0)).alias("x"))
+    found = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        counts = staged_counts(values, ["series"])
+        found.append(tuple(exact_quantiles(counts, series_stats(counts, ["series"]), ["series"], {"q1": 0.25, "q3": 0.75}).first()))
+    spark.conf.unset("spark.sql.exchange.reuse")
+    at = [0.25 * (n - 1), 0.75 * (n - 1)]
+    want = [int(p) ** 0.5 + ((int(p) + 1) ** 0.5 - int(p) ** 0.5) * (p % 1) for p in at]
+    assert found[0] == found[1]
+    assert list(found[0][1:]) == pytest.approx(want, abs=1e-9)
+
+
+def test_a_median_beside_minus_infinity(spark):
+    from folio.operators.distributions import exact_quantiles, series_stats, staged_counts
+
+    rows = spark.createDataFrame([("a", float("-inf")), ("a", 5.0), ("b", 5.0), ("b", float("inf"))], "series string, x double")
+    counts = staged_counts(rows, ["series"])
+    got = {r[0]: r[1] for r in exact_quantiles(counts, series_stats(counts, ["series"]), ["series"], {"q": 0.5}).collect()}
+    assert got == {"a": float("-inf"), "b": float("inf")}
