@@ -245,6 +245,43 @@ def illustrated_pages(catalog: DataFrame) -> DataFrame:
     )
 
 
+def illustration_texts(catalog: DataFrame, volume_files: DataFrame) -> DataFrame:
+    """Every illustration with its book's title and date and the text printed around it.
+
+    Returns a row for each of ``illustrated_pages``: identifier, volume, page,
+    position, image_id, title, date, file_name, and the texts of the
+    illustrated page and of the pages before and after it in the same file.
+    Where several pages bear its numbers, the first file by name and then the
+    first page in it counts; where none does, file_name and the texts are null.
+    Only volumes with illustrations are decoded, and only the pages that are
+    needed leave their volume.
+    """
+    images = illustrated_pages(catalog)
+    wanted = images.groupBy("identifier", F.col("volume_number").alias("number")).agg(F.collect_set("page_number").alias("_wanted"))
+    matched = match_volumes(book_identifiers(catalog), volume_contents(volume_files))
+    matched = matched.withColumn("number", volume_number(F.col("file_name"))).join(wanted, ["identifier", "number"])
+    volumes = once(matched, ["identifier", "number", "file_name", "_wanted"], _pages=volume_pages(F.col("content"), strict=True))
+
+    pages = F.col("_pages")
+    text = lambda at: F.get(pages, at)["text"]
+    around = F.transform(
+        pages,
+        lambda p, i: F.struct(
+            p["page"].alias("page_number"), i.alias("at"),
+            F.when(i > 0, text(i - 1)).alias("text_before"), p["text"].alias("text"), text(i + 1).alias("text_after"),
+        ),
+    )
+    shown = F.filter(around, lambda p: F.array_contains("_wanted", p["page_number"]))
+    found = volumes.select("identifier", F.col("number").alias("volume_number"), "file_name", F.inline(shown))
+    keys = ["identifier", "volume_number", "page_number"]
+    texts = ["text_before", "text", "text_after"]
+    first = found.groupBy(*keys).agg(F.min(F.struct("file_name", "at", *texts)).alias("_first"))
+    books = catalog.dropDuplicates(["identifier"]).select("identifier", "title", "date")
+    return images.join(first, keys, "left").join(books, "identifier").select(
+        "identifier", "volume", "page", "position", "image_id", "title", "date", "_first.file_name", *[F.col(f"_first.{t}") for t in texts]
+    )
+
+
 def illustrated_page_check(catalog: DataFrame, volume_files: DataFrame) -> DataFrame:
     """Whether each illustrated page has a matched volume and text on that page.
 

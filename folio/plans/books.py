@@ -14,7 +14,7 @@ from folio.functions.text import shard_key as shard_of
 from folio.functions.text import volume_number as volume_number_of
 from folio.operators import book_words, books
 from folio.schemas import CATALOG
-from folio.sources.sinks import lookup, write_library
+from folio.sources.sinks import lookup, write_library, write_pages
 from folio.sources.tables import read_table
 
 CATALOGUE = "book_catalogue"
@@ -191,3 +191,10 @@ def volume_text_search(spark: SparkSession, tables: str, wanted: tuple[str, ...]
     store = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/folio_word_index"
     book_words.store_word_index(volume_pages(spark, tables), "library.words", store)
     return book_words.search_words(spark, "library.words", wanted)
+
+
+def illustration_text_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Store every illustration with its book and the text around it, replacing earlier output; read back."""
+    target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/folio_illustrations"
+    write_pages(books.illustration_texts(catalogue(spark, tables), volume_files(spark, tables)), target)
+    return spark.read.parquet(target)

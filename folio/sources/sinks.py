@@ -28,7 +28,7 @@ def write_metrics(metrics: DataFrame, path: str, max_files: int = MAX_FILES) ->
 
 
 def write_pages(pages: DataFrame, path: str, max_files: int = MAX_FILES) -> None:
-    """Replace the Parquet dataset of page texts at ``path``, in at most ``max_files`` files."""
+    """Replace the Parquet dataset of pages or their parts at ``path``, in at most ``max_files`` files."""
     pages.coalesce(max_files).write.mode("overwrite").parquet(path)
 
 

@@ -69,3 +69,29 @@ def test_words_of_odd_pages(spark):
     decades = spark.createDataFrame([("b", 1850), ("c", 1850)], "identifier string, decade int")
     assert sum(r.per_million for r in word_trends(pages, decades).collect()) == pytest.approx(1e6)
     assert word_trends(pages.limit(0), decades).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_illustration_text_job(spark, tables, scale):
+    volumes = defaultdict(list)
+    for identifier, _, name, position, page, text in _pages(tables[scale]):
+        volumes[identifier, name].append((page, text))
+    want = {}
+    for book in pq.read_table(f"{tables[scale]}/book_catalogue.parquet").to_pylist():
+        identifier = book["identifier"]
+        for volume, pages in book["imgs"] or []:
+            for page, ids in pages:
+                found = (None,) * 4
+                for (owner, name), lines in sorted(volumes.items(), key=lambda v: v[0][1].encode()):
+                    parts = name.split("_")
+                    number = int(parts[1]) if len(parts) == 3 and regex.fullmatch("[+-]?[0-9]+", parts[1]) else 0
+                    at = [i for i, (p, _) in enumerate(lines) if p == int(page)]
+                    if owner == identifier and number == int(volume) and at and found[0] is None:
+                        texts = [None, *(t for _, t in lines), None]
+                        found = (name, *texts[at[0] : at[0] + 3])
+                for position, image in enumerate(ids, 1):
+                    want[identifier, volume, page, position] = (image, book["title"], book["date"], *found)
+    rows = books.illustration_text_job(spark, tables[scale]).collect()
+    assert len(rows) == len(want) > 0
+    assert {tuple(r[:4]): tuple(r[4:]) for r in rows} == want
+    assert any(v[3] for v in want.values())
