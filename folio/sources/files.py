@@ -95,17 +95,19 @@ def read_volume_files(spark: SparkSession, root: str) -> DataFrame:
     ).where(~F.concat_ws("/", "folder", "file_name").rlike(_HIDDEN) & (F.length("content") > 0))
 
 
-def read_metrics_csv(spark: SparkSession, path: str, schema=METRICS_EXPORT) -> DataFrame:
+def read_metrics_csv(spark: SparkSession, path: str, schema=METRICS_EXPORT, line_breaks: bool = False) -> DataFrame:
     """The analyst's headed CSV export of the metrics.
 
     The blank-named first header field is the index column ``_c0``. Values
-    are typed by ``schema``; empty fields are null and ``NaN`` is NaN.
+    are typed by ``schema``; empty fields are null and ``NaN`` is NaN. A large
+    file is read by many tasks. With ``line_breaks`` quoted fields may hold line
+    breaks, and each file is read by one task; without it they fail the job.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .csv(path)
