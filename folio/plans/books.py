@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import shard_key as shard_of
 from folio.functions.text import volume_number as volume_number_of
-from folio.operators import book_words, books
+from folio.operators import book_words, books, editions
 from folio.schemas import CATALOG
 from folio.sources.sinks import lookup, write_library, write_pages
 from folio.sources.tables import read_table
@@ -198,3 +198,8 @@ def illustration_text_job(spark: SparkSession, tables: str) -> DataFrame:
     target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/folio_illustrations"
     write_pages(books.illustration_texts(catalogue(spark, tables), volume_files(spark, tables)), target)
     return spark.read.parquet(target)
+
+
+def edition_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue's records by the work they describe."""
+    return editions.edition_groups(catalogue(spark, tables))
