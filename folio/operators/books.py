@@ -263,12 +263,14 @@ def illustration_texts(catalog: DataFrame, volume_files: DataFrame) -> DataFrame
     volumes = once(matched, ["identifier", "number", "file_name", "_wanted"], _pages=volume_pages(F.col("content"), strict=True))
 
     pages = F.col("_pages")
-    text = lambda at: F.get(pages, at)["text"]
     around = F.transform(
         pages,
         lambda p, i: F.struct(
-            p["page"].alias("page_number"), i.alias("at"),
-            F.when(i > 0, text(i - 1)).alias("text_before"), p["text"].alias("text"), text(i + 1).alias("text_after"),
+            p["page"].alias("page_number"),
+            i.alias("at"),
+            F.when(i > 0, F.get(pages, i - 1)["text"]).alias("text_before"),
+            p["text"].alias("text"),
+            F.get(pages, i + 1)["text"].alias("text_after"),
         ),
     )
     shown = F.filter(around, lambda p: F.array_contains("_wanted", p["page_number"]))

@@ -24,10 +24,17 @@ def word_counts(text: DataFrame) -> DataFrame:
 
 def _without(word: Column, filler: str) -> Column:
     """The word with each code point replaced by ``filler``, once each."""
-    cut = lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.lit(filler), F.substring(word, i + 1, F.length(word)))
+
+    def cut(i: Column) -> Column:
+        return F.concat(F.substring(word, F.lit(1), i - 1), F.lit(filler), F.substring(word, i + 1, F.length(word)))
+
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(word)), cut))
 
 
+def _under(keys: Column, role: str) -> Column:
+    return F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(role).alias("role")))
+
+
 def word_variants(counts: DataFrame, min_length: int = 5, times: int = 20) -> DataFrame:
     """Words that probably are misread forms of others.
 
@@ -38,9 +45,8 @@ def word_variants(counts: DataFrame, min_length: int = 5, times: int = 20) -> Da
     word_occurrences. That word may be a variant itself.
     """
     long = counts.where(F.length("word") >= min_length)
-    role = lambda name, keys: F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(name).alias("role")))
     word = F.col("word")
-    keys = F.concat(role("equal", _without(word, _BLANK)), role("longer", _without(word, "")), role("itself", F.array(word)))
+    keys = F.concat(_under(_without(word, _BLANK), "equal"), _under(_without(word, ""), "longer"), _under(F.array(word), "itself"))
     placed = long.select("word", "n", F.inline(keys))
 
     # The least of (-n, word) is the most frequent word, the first by code point among equals.
