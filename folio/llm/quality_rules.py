@@ -159,7 +159,7 @@ def clean_lines(
     added = {
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "failed_lines", "lost_share", "kept", "clean_text",
-    }
+    }
     # The generator keeps the optimizer from copying the rules into later filters.
     return docs.select(*(c for c in docs.columns if c.lower() not in added), F.inline(F.array(judged)))
 
@@ -170,4 +170,4 @@ def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_lines", "lost_share",
-    )
+    )

@@ -164,7 +164,7 @@ def test_personal_data_by_form_and_context(spark, docs, empty):
             ("card", "4111 1111 1111 1111"), ("secret", "hunter2"),
         ],
         2: [],
-    }
+    }
     keys = [(i, f"login code: {zlib.crc32(str(i).encode()):010x}ab12cd34 note: {WORDS[i % 9]}") for i in range(30)]
     assert learn_contexts(spark.createDataFrame(keys, "doc_id long, text string")) == ["code:"]
     assert mask_personal_data(rows, []).where("doc_id = 1").first()["text"].startswith("Write to <email>, 10.0.0.256 or <ip>, <phone>")
@@ -198,7 +198,7 @@ def test_licences_named_and_quoted(spark, docs, empty):
     got = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [[(s["label"], s["first_word"], s["phrase"]) for s in r["spans"]] for r in got] == [
         [("mit", 2, True), ("mit", 6, True)], [("bsd", 1, False)], [], [],
-    ]
+    ]
     assert scan_licences(docs).count() == docs.count() and scan_licences(empty).count() == 0
 
 
@@ -225,7 +225,7 @@ def test_contamination_by_short_items_and_scripts_without_spaces(spark):
     found = find_contamination(rows, items).orderBy("doc_id").collect()
     assert [(r["doc_id"], r["item_id"], r["covered_words"], r["first_word"], r["last_word"]) for r in found] == [
         (0, 1, 3, 2, 4), (1, 2, 14, 2, 15),
-    ]
+    ]
     assert sorted(r["doc_id"] for r in drop_contaminated(rows, items).collect()) == [2, 3, 4]
 
 

@@ -23,7 +23,7 @@ def test_round_trip(spark, pages, scratch):
     assert sorted((r["page_id"] or "", r["record_type"], r["refers_to"]) for r in rows) == [
         ("", "revisit", "0"), ("0", "response", None), ("1", "revisit", "0"), ("2", "response", None), ("3", "revisit", "2"),
         ("4", "response", None), ("5", "response", None), ("5", "response", None),
-    ]
+    ]
     payloads = {r["page_id"]: r["payload"] for r in rows if r["record_type"] == "response"}
     assert payloads["4"].decode() == "é" * 50_000 and payloads["5"] == b"<p>two</p>\n"
     assert {r["payload_bytes"] for r in rows if r["page_id"] in ("0", "1")} == {10}
