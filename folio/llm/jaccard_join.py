@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +29,7 @@ from folio.sources.tables import read_table
 
 _BITS = 1024  # of a set's bitmap
 _BLOCK = 1024  # sets of a tile that are compared with each other in one task
+_BLOCK_SHINGLES = 1 << 22  # that these sets hold, about
 _FREQUENT = 3_000_000  # shingles that are told apart by frequency
 _FILTER_WORDS = 1 << 17  # of 64 bits, to recognise sets that met another
 
@@ -280,6 +281,36 @@ def _contents(docs: DataFrame, text: str, size: int, wanted: DataFrame, full: bo
     return docs.select(text).mapInArrow(read, "set long, held binary").groupBy("set").agg(F.first("held").alias("held"))
 
 
+def _parts(total: Column, most: int) -> Column:
+    return F.ceil(total / most).cast("int")
+
+
+def _across(tiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks (one, two) that hold what is left to compare in large tiles.
+
+    ``groups`` says what hangs together by now. The largest group of a tile
+    needn't be compared within itself, only with the other sets of the tile, so a
+    tile of near copies costs about a row for each set.
+    """
+    labelled = tiles.join(groups, F.col("set") == F.col("node"), "left").select("tile", "set", "n", F.coalesce("label", "set").alias("label"))
+    sizes = labelled.groupBy("tile", "label").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    main = F.max(F.struct("sets", "n", "label"))
+    counts = sizes.groupBy("tile").agg(main.alias("main"), F.sum("sets").alias("sets"), F.sum("n").alias("n")).where("sets > main.sets")
+    rest_parts = F.greatest(_parts(F.col("sets") - F.col("main.sets"), _BLOCK), _parts(F.col("n") - F.col("main.n"), _BLOCK_SHINGLES))
+    main_parts = F.greatest(_parts(F.col("main.sets"), _BLOCK), _parts(F.col("main.n"), _BLOCK_SHINGLES))
+    cut = counts.select("tile", F.col("main.label").alias("main"), rest_parts.alias("rest_parts"), main_parts.alias("main_parts"))
+    # Blocks of the rest come first. They meet every block, those of the largest group only them.
+    apart = F.col("label") != F.col("main")
+    place = F.xxhash64("set")
+    block = F.when(apart, F.pmod(place, "rest_parts")).otherwise(F.col("rest_parts") + F.pmod(place, "main_parts")).cast("int")
+    last = F.when(apart, F.col("rest_parts") + F.col("main_parts")).otherwise(F.col("rest_parts")) - 1
+    return (
+        labelled.join(cut, "tile")
+        .select("tile", "set", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select("tile", "set", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    )
+
+
 def similar_documents(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -305,23 +336,14 @@ def similar_documents(
     before = F.max("reach").over(tile.rowsBetween(Window.unboundedPreceding, -1))
     met = (
         _first_shingles(docs, text, size, p, q)
-        .withColumn("head", F.when(before.isNull() | (F.col("n") > before), F.col("set")))
-        .withColumn("tile", F.last("head", ignorenulls=True).over(tile))
-        .where("tile != set")
-        .select("tile", "set")
+        .withColumn("head", F.when(before.isNull() | (F.col("n") > before), F.struct("set", "n")))
+        .withColumn("head", F.last("head", ignorenulls=True).over(tile))
+        .where("head.set != set")
+        .select(F.col("head.set").alias("tile"), F.col("head.n").alias("least"), "set", "n")
         .distinct()
         .checkpoint()
     )
-    met = met.unionAll(met.select("tile", F.col("tile").alias("set")).distinct())
-    # A large tile is cut into blocks, and every two of them are compared in a task of their own.
-    sizes = met.groupBy("tile").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    blocks = (
-        met.join(sizes, "tile")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("tile", "set", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    )
+    met = met.select("tile", "set", "n").unionAll(met.select("tile", F.col("tile").alias("set"), F.col("least").alias("n")).distinct())
 
     def within(rows: DataFrame, full: bool, judge, schema: str) -> DataFrame:
         held = _contents(docs, text, size, rows, full)
@@ -334,9 +356,19 @@ def similar_documents(
         return sorted_.mapInArrow(run, schema)
 
     # Bitmaps go to every tile, but whole sets only to those where the bits allow a link.
-    promising = within(blocks, False, _promising, "tile long, set long, block int, one int, two int").checkpoint()
-    links = within(promising, True, _links, "a long, b long")
-    groups = connected(links)
+    def link(blocks: DataFrame) -> DataFrame:
+        promising = within(blocks, False, _promising, "tile long, set long, block int, one int, two int").checkpoint()
+        return within(promising, True, _links, "a long, b long").checkpoint()
+
+    # A large tile is cut into blocks. Each is compared within itself first.
+    parts = F.greatest(_parts(F.count("*"), _BLOCK), _parts(F.sum("n"), _BLOCK_SHINGLES)).alias("parts")
+    block = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
+    blocks = met.join(met.groupBy("tile").agg(parts), "tile").withColumn("block", block).checkpoint()
+    groups = connected(link(blocks.select("tile", "set", "block", F.col("block").alias("one"), F.col("block").alias("two"))))
+    large = blocks.where("parts > 1").select("tile", "set", "n")
+    if not large.isEmpty():
+        known = groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
+        groups = connected(known.unionAll(link(_across(large, groups))))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -168,27 +168,46 @@ class SumOfSquaresPacker:
         self._open.setdefault(level + size, []).append(pieces)
         return None
 
-    def rest(self) -> list[tuple]:
-        """The pieces of the windows that are still open, fullest first."""
-        return [p for level in sorted(self._open, reverse=True) for pieces in self._open[level] for p in pieces]
-
-
-def _close(pieces: list[tuple], window: int) -> Iterator[list[tuple]]:
-    """Lay pieces end to end and cut them into full windows, then powers of two."""
-    left = sum(len(p[2]) for p in pieces)
-    pieces = pieces[::-1]
+    def rest(self) -> list[list[tuple]]:
+        """The windows that are still open, fullest first."""
+        return [pieces for level in sorted(self._open, reverse=True) for pieces in self._open[level]]
+
+
+def _cut(piece: tuple, size: int) -> list[tuple]:
+    """The piece's first ``size`` tokens, and a second piece if there are more."""
+    row, start, ids, total = piece
+    return [(row, start, ids[:size], total)] + [(row, start + size, ids[size:], total)] * (len(ids) > size)
+
+
+def _close(windows: list[list[tuple]], window: int) -> Iterator[list[tuple]]:
+    """Fill the fullest windows up with what the emptiest hold; what is left at last is cut into powers of two."""
+    spare: list[tuple] = []
+    kept, end = 0, len(windows)
+    while kept < end:
+        pieces, kept = list(windows[kept]), kept + 1
+        room = window - sum(len(p[2]) for p in pieces)
+        while room and (spare or kept < end):
+            if not spare:
+                end -= 1
+                spare = list(windows[end])
+            first, *more = _cut(spare.pop(), room)
+            pieces.append(first)
+            spare += more
+            room -= len(first[2])
+        if room:
+            spare = pieces
+        else:
+            yield pieces
+    left = sum(len(p[2]) for p in spare)
     while left:
-        room = min(window, 1 << (left.bit_length() - 1))
-        if left >= window:
-            room = window
+        room = 1 << (left.bit_length() - 1)
         left -= room
         out = []
         while room:
-            row, start, ids, total = pieces.pop()
-            out.append((row, start, ids[:room], total))
-            if len(ids) > room:
-                pieces.append((row, start + room, ids[room:], total))
-            room -= len(out[-1][2])
+            first, *more = _cut(spare.pop(), room)
+            out.append(first)
+            spare += more
+            room -= len(first[2])
         yield out
 
 
@@ -201,8 +220,9 @@ def pack_documents(
     input partition is packed on its own as it streams by, so nothing is
     shuffled and memory holds only the windows still open. Whole windows are
     cut from long documents first; the rest of each goes to the window chosen
-    by the sum-of-squares rule. At the end of a partition the open windows are
-    cut anew into full ones, and what then remains into power-of-two lengths.
+    by the sum-of-squares rule. At the end of a partition the emptiest of the open
+    windows are cut up to fill the others, and what then remains is cut into
+    power-of-two lengths.
 
     Returns a row per piece: the document's id, start (its ids before the
     piece), length, tokens (the ids as little-endian unsigned 32-bit

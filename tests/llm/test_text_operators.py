@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from folio.llm import decontamination, words
+from folio.llm import decontamination, jaccard_join, words
 from folio.llm.decontamination import drop_contaminated, find_contamination, tile
 from folio.llm.jaccard_join import similar_documents
 from folio.llm.language_id import fit_languages, identify_languages
 from folio.llm.licence_scan import scan_licences
 from folio.llm.licence_texts import NOTICES
-from folio.llm.packing import SumOfSquaresPacker, pack_documents
+from folio.llm.packing import SumOfSquaresPacker, _close, pack_documents
 from folio.llm.personal_data import find_personal_data, learn_contexts, mask_personal_data
 from folio.llm.quality_classifier import fit_quality, score_quality
 from folio.llm.quality_rules import clean_lines
@@ -56,13 +56,14 @@ def shingles(text: str | None, size: int) -> frozenset:
     return frozenset(runs or ([tuple(found)] if found else []))
 
 
-@pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8)])
-def test_similar_documents_find_every_link(spark, size, threshold):
+@pytest.mark.parametrize(("size", "threshold", "block"), [(3, 0.9, 1024), (5, 0.8, 1024), (5, 0.8, 3)])
+def test_similar_documents_find_every_link(spark, monkeypatch, size, threshold, block):
+    monkeypatch.setattr(jaccard_join, "_BLOCK", block)
     draw = random.Random(size)
     texts = []
     for family in range(12):  # families of edited copies, chained so that far members differ
         text = prose(family, draw.choice([6, 30, 90])).split()
-        for _ in range(draw.randrange(1, 9)):
+        for _ in range(draw.randrange(1, 9) if family else 40):
             text = [w if draw.random() > 0.02 else "edited" for w in text]
             texts.append(" ".join(text))
     sets = [shingles(t, size) for t in texts]
@@ -153,6 +154,24 @@ def test_packer_keeps_levels_even():
     assert len(packer.place(("d",), 4)) == 2
 
 
+def test_only_the_emptiest_windows_are_cut_up():
+    draw, packer, full = random.Random(3), SumOfSquaresPacker(100), []
+    for row in range(500):
+        size = draw.randrange(1, 90)
+        full += filter(None, [packer.place((row, 0, np.arange(size), size), size)])
+    still_open = packer.rest()
+    closed = list(_close(still_open, 100))
+    filled = [sum(len(p[2]) for p in pieces) for pieces in closed]
+    assert all(n == 100 or n & (n - 1) == 0 for n in filled)
+    assert sum(filled) == sum(len(p[2]) for pieces in still_open for p in pieces)
+    names = [[p[0] for p in pieces] for pieces in closed]
+    for pieces, after in zip(still_open[: len(still_open) // 2], names):
+        assert after[: len(pieces)] == [p[0] for p in pieces]
+    for row in {r for n in names for r in n}:
+        ids = np.concatenate(sorted((p[2] for pieces in closed for p in pieces if p[0] == row), key=lambda x: x[0]))
+        assert ids.tolist() == list(range(len(ids)))
+
+
 def test_personal_data_by_form_and_context(spark, docs, empty):
     # Made-up identifiers; none belongs to anybody.
     text = "Write to a.b@example.org, 10.0.0.256 or 10.0.0.25, +1 (555) 010-0199, card 4111 1111 1111 1111; password=hunter2."
