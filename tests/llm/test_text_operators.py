@@ -296,6 +296,24 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert balanced_shards(spark.createDataFrame([], "doc_id long, link string"), "link", 7, ties=["doc_id"]).count() == 0
 
 
+def test_shards_follow_links_between_groups(spark):
+    # Circles of ten rows, each linked with three others of its circle; every row is a group of its own.
+    draw = random.Random(5)
+    names = [f"{zlib.crc32(str(i).encode()):08x}" for i in range(1000)]
+    pairs = [(names[i], names[i - i % 10 + (i + k) % 10]) for i in range(1000) for k in draw.sample(range(1, 10), 3)]
+    rows = spark.createDataFrame(list(enumerate(names)), "doc_id long, link string")
+    links = spark.createDataFrame([*pairs, (names[1], names[1]), (names[2], "nowhere"), (None, names[3])], "a string, b string")
+
+    def cut(**options) -> float:
+        dealt = balanced_shards(rows, "link", 5, ties=["doc_id"], links=links, **options).collect()
+        shard = {r["link"]: r["shard"] for r in dealt}
+        assert Counter(shard.values()) == dict.fromkeys(range(5), 200) and len(dealt) == 1000
+        return sum(shard[a] != shard[b] for a, b in pairs) / len(pairs)
+
+    assert cut(spread=0, rounds=0) > 0.7  # by chance it is 0.8
+    assert cut() < 0.3
+
+
 def test_word_hashes_agree_wherever_a_word_stands():
     data = np.frombuffer("Ab cd\tabab cd é".encode(), np.uint8)
     found = words.split_words(data, np.array([0, 8, len(data)]))
