@@ -1,12 +1,14 @@
 """Line-first cleaning: drop bad lines, then documents that lose too much.
 
 Every rule is a Spark SQL expression over one row, so a corpus of any size is
-cleaned in the scan itself, without a shuffle and without Python workers.
+cleaned in the scan itself, without a shuffle and without Python workers. Only
+learning which lines many documents share needs counts over the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ BOILERPLATE = (
     r"|subscribe to our newsletter|share this (?:post|page|article)|lorem ipsum"
 )
 BOILERPLATE_WORDS = 25
+# Lines of fewer words, such as a closing bracket, are common in good texts too.
+SHARED_WORDS = 3
+# Lines are first counted in this many buckets, so a task sends at most one count for each.
+LINE_BUCKETS = 1 << 16
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,14 +41,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_words(hashes: Column, run: int = 3) -> Column:
-    """Words that lie in runs of ``run`` words found at least twice in the text."""
-    runs = F.transform(
+def _runs(hashes: Column, run: int = 3) -> Column:
+    """A hash of every ``run`` words in a row, in order."""
+    return F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (run - 1), F.lit(0))),
         lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, run))),
     )
+
+
+def _repeated_words(hashes: Column, run: int = 3) -> Column:
+    """Words that lie in runs of ``run`` words found at least twice in the text."""
     return let(
-        runs,
+        _runs(hashes, run),
         lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0).cast("long")).otherwise(_covered(r, run)),
     )
 
@@ -66,13 +76,54 @@ def _covered(runs: Column, run: int) -> Column:
     )
 
 
-def _failed_rule(line: Column, n: Column, noisy: float, separators: float) -> Column:
+def shared_lines(docs: DataFrame, text: str = "text", *, min_share: float = 0.01, min_docs: int = 50) -> list[int]:
+    """Hashes of the lines that many otherwise different documents hold, in order.
+
+    A line counts when at least ``min_share`` of all documents and at least
+    ``min_docs`` hold it. Copies of a text count once, and so do most near
+    copies: documents are told apart by the smallest and the largest hash of
+    their three-word runs, which near copies mostly have in common. A line needs
+    as many of those as the number above, and one for every two different texts.
+    A group of copies, however large, thus never makes its own lines look like
+    page furniture.
+
+    All documents are counted. Whole lines are only compared in buckets that
+    are full enough to hold a shared line. As each result stands in
+    ``min_share`` of the documents, there are at most average lines a document
+    / ``min_share`` of them. Null texts and an empty table have none.
+    """
+    least = max(min_docs, math.ceil(docs.count() * min_share))
+    hashes = F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)))
+    bucket = F.pmod("line", F.lit(LINE_BUCKETS))
+    full = (
+        docs.select(F.explode(hashes).alias("line"))
+        .groupBy(bucket.alias("bucket"))
+        .count()
+        .where(F.col("count") >= least)
+        .select("bucket")
+    )
+    words = F.transform(F.split(text, f"{SPACE}+"), lambda w: F.xxhash64(w))
+    extremes = let(let(words, lambda w: _runs(w)), lambda runs: F.xxhash64(F.array_min(runs), F.array_max(runs)))
+    found = (
+        docs.where(F.col(text).isNotNull())
+        .select(F.xxhash64(text).alias("text"), extremes.alias("kin"), hashes.alias("lines"))
+        .select("text", "kin", F.explode("lines").alias("line"))
+        .join(F.broadcast(full), bucket == F.col("bucket"), "left_semi")  # at most LINE_BUCKETS rows
+        .groupBy("line")
+        .agg(F.countDistinct("kin").alias("kins"), F.countDistinct("text").alias("texts"))
+        .where((F.col("kins") >= least) & (F.col("kins") * 2 >= F.col("texts")))
+    )
+    return sorted(row["line"] for row in found.select("line").collect())
+
+
+def _failed_rule(line: Column, n: Column, noisy: float, separators: float, shared: Sequence[int]) -> Column:
     """The first rule that a line of n words breaks, or null."""
     return (
         F.when(n == 0, None)
         .when(F.regexp_count(line, F.lit(NOISY_WORD)) > n * noisy, "punctuation")
         .when(F.regexp_count(line, F.lit(SEPARATOR)) > n * separators, "navigation")
         .when((n <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE), "boilerplate")
+        .when(n.between(SHARED_WORDS, BOILERPLATE_WORDS) & F.xxhash64(line).isin(list(shared)), "shared")
     )
 
 
@@ -83,17 +134,22 @@ def clean_lines(
     min_words: int = 50,
     max_repeated: float = 0.5,
     max_lost: float = 0.3,
+    max_removed: float = 0.5,
     noisy: float = 0.3,
     separators: float = 0.2,
+    shared: Sequence[int] = (),
 ) -> DataFrame:
     """Clean every text line by line and judge the document by what is left.
 
     A line fails when over ``noisy`` of its words end in doubled symbols or
     exclamation marks, when over ``separators`` of its words are menu
-    separators, or when it is short and holds a stock phrase of web pages. A
+    separators, or when it is short and either holds a stock phrase of web pages
+    or is one of the ``shared`` lines that ``shared_lines`` has found. A
     document is kept unless it has fewer than ``min_words`` words, over
     ``max_repeated`` of them lie in repeated three-word runs, or failed lines
-    held over ``max_lost`` of its characters.
+    held over ``max_lost`` of its characters. Shared lines say nothing against
+    the rest of a page, so that share is taken without them; but all removed
+    lines together may hold at most ``max_removed`` of the characters.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, failed_lines (long), lost_share (double), kept and clean_text
@@ -115,7 +171,7 @@ def clean_lines(
                 x["line"].alias("line"),
                 F.transform(x["words"], lambda w: F.xxhash64(w)).alias("words"),
                 F.aggregate(x["words"], F.lit(0), lambda n, w: n + F.char_length(w)).alias("chars"),
-                _failed_rule(x["line"], F.size(x["words"]), noisy, separators).alias("rule"),
+                _failed_rule(x["line"], F.size(x["words"]), noisy, separators, shared).alias("rule"),
             ),
         ),
         lambda x: F.struct(
@@ -130,6 +186,9 @@ def clean_lines(
                 lambda filled: (F.size(filled) - F.size(F.array_distinct(filled))).cast("long"),
             ).alias("n_dup_lines"),
             F.size(F.filter(x, lambda p: p["rule"].isNotNull())).cast("long").alias("failed_lines"),
+            F.aggregate(
+                F.filter(x, lambda p: p["rule"] == "shared"), F.lit(0), lambda n, p: n + F.char_length(p["line"]) + 1
+            ).alias("shared_chars"),
             F.array_join(
                 F.transform(F.filter(x, lambda p: p["rule"].isNull()), lambda p: p["line"]), "\n"
             ).alias("clean_text"),
@@ -143,6 +202,9 @@ def clean_lines(
                 F.when(x["failed_lines"] == 0, 0.0)
                 .otherwise(1 - F.char_length(x["clean_text"]) / F.char_length(value))
                 .alias("lost"),
+                F.when(x["failed_lines"] == 0, 0.0)
+                .otherwise(1 - F.char_length(x["clean_text"]) / F.greatest(F.char_length(value) - x["shared_chars"], F.lit(1)))
+                .alias("own_lost"),
             ),
             lambda y: F.struct(
                 x["words"]["n"].alias("n_words"),
@@ -151,7 +213,7 @@ def clean_lines(
                 y["failed"].alias("base_failed"),
                 x["failed_lines"].alias("failed_lines"),
                 y["lost"].alias("lost_share"),
-                (~y["failed"] & (y["lost"] <= max_lost)).alias("kept"),
+                (~y["failed"] & (y["own_lost"] <= max_lost) & (y["lost"] <= max_removed)).alias("kept"),
                 x["clean_text"].alias("clean_text"),
             ),
         ),
@@ -166,7 +228,8 @@ def clean_lines(
 
 def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Word, symbol and repetition figures of every document, and whether it is kept."""
-    judged = clean_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    judged = clean_lines(docs, shared=shared_lines(docs))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_lines", "lost_share",
