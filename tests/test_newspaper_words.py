@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from folio.operators.newspapers import issue_calendar, page_texts
 from folio.operators.reprints import reprinted_passages
@@ -125,3 +127,15 @@ def test_missing_issues_of_made_up_runs(spark):
     assert len(rows) == len(want) > len(set(pages))
     assert {(r[0], r[1]): r[2] for r in rows} == want
     assert issue_calendar(spark.createDataFrame([], "title string, issue_date date")).count() == 0
+
+
+def test_a_line_that_very_many_pages_have_is_not_paired(spark):
+    # Made-up pages: 20,000 have a notice of 12 words in common, too short for a passage, and two share 30 words.
+    notice = F.lit(" printed and published by the owner at the office in high street ")
+    own = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.concat(F.lit("w"), F.col("id"), F.lit("x"), i)))
+    shared = F.when(F.col("id") < 2, F.lit(" ".join(f"story{i}" for i in range(30)))).otherwise(F.lit(""))
+    pages = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(own, notice, own, F.lit(" "), shared).alias("text"), F.concat(F.lit("t"), F.col("id") % 2).alias("source"))
+    began = time.monotonic()
+    rows = [tuple(r) for r in reprinted_passages(pages).collect()]
+    assert time.monotonic() - began < 120  # all pairs would be 1.2 billion rows
+    assert sorted(rows) == [(0, 1, "t0", "t1", 9, 58, 42), (1, 0, "t1", "t0", 9, 58, 42)]
