@@ -8,7 +8,7 @@ then fixed by a quantile: as many documents fall below 0.5 as were marked bad.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from folio.llm.language_id import fold
 from folio.llm.words import split_words, text_runs
+from folio.session import shared_folder
+from folio.sources.sinks import with_row_index
 from folio.sources.tables import read_table
 
 # Groups of bytes whose shares of a text are statistics.
@@ -79,6 +81,35 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.asarray(column.flatten()).reshape(-1, FEATURES)
+
+
+def _total(rows: DataFrame, of: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """The sum of ``of`` over all rows of statistics; each task sends one row of ``width`` numbers."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width)
+        for batch in batches:
+            total += of(_matrix(batch.column(0)))
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["total"])
+
+    return np.sum([r["total"] for r in rows.select("x").mapInArrow(add, "total array<double>").collect()] or [np.zeros(width)], axis=0)
+
+
+def _preferences(staged: DataFrame, good: int, bad: int, each: int) -> DataFrame:
+    """What a good document has more than a bad one, ``x``, for pairs in which every document takes part.
+
+    Documents of the more frequent kind come in ``each`` pairs, the others in turn.
+    """
+    many, few = (staged.where("label > 0"), staged.where("label <= 0")) if good >= bad else (staged.where("label <= 0"), staged.where("label > 0"))
+    turns = F.explode(F.array([F.lit(k * 7919) for k in range(each)]))
+    many = with_row_index(many.select("x"), "i").select("i", F.col("x").alias("a"), turns.alias("turn"))
+    few = with_row_index(few.select("x"), "j").select("j", F.col("x").alias("b"))
+    more = F.zip_with("a", "b", lambda a, b: a - b if good >= bad else b - a)
+    return many.join(few, (F.col("i") + F.col("turn")) % min(good, bad) == F.col("j")).select(more.alias("x"))
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -86,51 +117,63 @@ def fit_quality(
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    sample: int = 4000,
-    pairs: int = 20_000,
+    pairs: int = 4,
 ) -> QualityModel:
-    """Learn a worth for documents from a bounded number of labelled ones.
+    """Learn a worth for documents from all labelled ones.
 
-    ``sample`` labelled documents are drawn by a hash of their ids, and
-    ``pairs`` preferences among them. Null labels and documents whose labels
+    Every labelled document takes part in preferences, those of the more
+    frequent kind in ``pairs`` each. Null labels and documents whose labels
     disagree are left out. Without documents of both kinds all scores are 0.5.
     """
-    drawn = (
+    shared_folder(docs.sparkSession)  # checkpoints go where all workers can read them
+    known = (
         labels.where(F.col(label).isNotNull())
         .groupBy(F.col(doc_id).alias("key"))
         .agg(F.min(label).cast("double").alias("label"), F.max(label).cast("double").alias("most"))
         .where("label = most and key is not null")
-        .orderBy(F.xxhash64("key"), "key")
         .select("key", "label")
-        .limit(sample)
     )
-    # At most `sample` rows, whatever the tables' size.
-    rows = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+    keyed = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
 
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = text_statistics(batch.column(0))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(list(found), pa.list_(pa.float64()))], ["label", "x"])
-
-    got = rows.select("text", "label").mapInArrow(statistics, "label double, x array<double>").limit(4 * sample).collect()
-    x = np.array([r["x"] for r in got]).reshape(-1, FEATURES)
-    y = np.array([r["label"] for r in got])
-    order = np.lexsort((*x.T, y))  # the order in which tasks end doesn't matter
-    x, y = x[order], y[order]
-    good, bad = np.flatnonzero(y > 0), np.flatnonzero(y <= 0)
-    if not len(good) or not len(bad):
+            found = text_statistics(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(found), pa.list_(pa.float64()))], ["key", "x"])
+
+    # Texts are read where they lie; only their statistics meet the labels.
+    kind = keyed.schema["key"].dataType.simpleString()
+    staged = keyed.mapInArrow(statistics, f"key {kind}, x array<double>").join(known, "key").select("label", "x").checkpoint()
+    good, bad = staged.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)).first()
+    if not good or not bad:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    z = (x - mean) / scale
-    draw = np.random.default_rng(0)
-    gap = z[draw.choice(good, pairs)] - z[draw.choice(bad, pairs)]
+    mean = _total(staged, lambda x: x.sum(axis=0), FEATURES) / (good + bad)
+    scale = np.sqrt(_total(staged, lambda x: ((x - mean) ** 2).sum(axis=0), FEATURES) / (good + bad)) + 1e-6
+    gaps = _preferences(staged, good, bad, pairs).checkpoint()
+    number = pairs * max(good, bad)
     weights = np.zeros(FEATURES)
     for _ in range(30):  # Newton steps on the mean logistic loss with a small ridge
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -50, 50)))
-        slope = gap.T @ lost / pairs - 1e-3 * weights
-        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap / pairs + 1e-3 * np.eye(FEATURES)
-        weights += np.linalg.solve(curve, slope)
-    return QualityModel(mean, scale, weights, float(np.quantile(z @ weights, len(bad) / len(y))))
+
+        def slopes(x: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            gap = x / scale
+            lost = 1 / (1 + np.exp(np.clip(gap @ weights, -50, 50)))
+            return np.concatenate([gap.T @ lost, ((gap * (lost * (1 - lost))[:, None]).T @ gap).ravel()])
+
+        sums = _total(gaps, slopes, FEATURES + FEATURES**2) / number
+        curve = sums[FEATURES:].reshape(FEATURES, FEATURES) + 1e-3 * np.eye(FEATURES)
+        step = np.linalg.solve(curve, sums[:FEATURES] - 1e-3 * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+
+    def worths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array((_matrix(batch.column(0)) - mean) / scale @ weights)], ["worth"])
+
+    # The threshold lies between the two worths that part as many documents as were marked bad.
+    share = bad / (good + bad)
+    ranks = [share - 0.5 / (good + bad), share + 0.5 / (good + bad)]
+    below, above = staged.select("x").mapInArrow(worths, "worth double").agg(F.percentile_approx("worth", ranks, 1_000_000)).first()[0]
+    return QualityModel(mean, scale, weights, share * below + (1 - share) * above)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

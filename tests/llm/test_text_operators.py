@@ -319,3 +319,13 @@ def test_word_hashes_agree_wherever_a_word_stands():
     found = words.split_words(data, np.array([0, 8, len(data)]))
     assert found.first.tolist() == [0, 3, 6]
     assert found.hashes[2] == found.hashes[0] == found.hashes[3] and found.hashes[1] == found.hashes[4]
+
+
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts. The only bad ones come last in the order of their ids' hashes.
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("A calm day by the river "), F.col("id")).alias("text"))
+    bad = [r[0] for r in docs.orderBy(F.xxhash64("doc_id").desc()).limit(3).collect()]
+    docs = docs.withColumn("text", F.when(F.col("doc_id").isin(bad), F.lit("### $$$ ||| $$$ ###")).otherwise(F.col("text")))
+    labels = docs.select("doc_id", (~F.col("doc_id").isin(bad)).cast("int").alias("quality"))
+    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert max(scores[i] for i in bad) < min(s for i, s in scores.items() if i not in bad)
