@@ -48,13 +48,13 @@ def read_xml_corpus(spark: SparkSession, root: str, recursive: bool = False) ->
     """
     # The whole-text switch must be an argument of text(): as a reader
     # option it is ignored and files are read line by line.
-    if recursive:
-        reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml")
-        df = reader.text(root, wholetext=True)
-    else:
-        df = spark.read.text(f"{root.rstrip('/')}/*/*/*/*.xml", wholetext=True)
+    # Folders are listed, not matched file by file, which would list each file again in a task of its own.
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml")
+    df = reader.text(root if recursive else f"{root.rstrip('/')}/*/*/*", wholetext=True)
     name = relative_name(spark, root, F.col("_metadata.file_path"))
     out = df.select(name.alias("file_name"), F.col("value").alias("content"))
+    if not recursive:
+        out = out.where(F.size(F.split("file_name", "/")) == 4)
     return out.where(~F.col("file_name").rlike(_HIDDEN) & (F.length("content") > 0))
 
 
