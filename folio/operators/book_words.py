@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.text import words
+from folio.operators.stages import once
 from folio.sources.sinks import lookup, replace_table
 
 PLACE = ["identifier", "file_name", "number", "position", "page"]
@@ -45,7 +46,13 @@ def word_trends(pages: DataFrame, decades: DataFrame) -> DataFrame:
 
 def page_words(pages: DataFrame) -> DataFrame:
     """One row for each page and distinct word on it, with its occurrences."""
-    return pages.select(*PLACE, F.explode(words(F.col("text"))).alias("word")).groupBy(*PLACE, "word").agg(F.count("*").alias("occurrences"))
+    # Equal words stand together once they are sorted, so no task keeps the words of all the pages it reads.
+    found = once(pages, PLACE, _words=F.array_sort(words(F.col("text")))).where(F.size("_words") > 0)
+    n = F.size("_words")
+    begins = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get("_words", i) != F.get("_words", i - 1)))
+    begun = once(found, [*PLACE, "_words"], _begins=begins)
+    counted = F.transform("_begins", lambda i, k: F.struct(F.get("_words", i).alias("word"), (F.coalesce(F.get("_begins", k + 1), F.size("_words")) - i).cast("bigint").alias("occurrences")))
+    return begun.select(*PLACE, F.inline(counted))
 
 
 def store_word_index(pages: DataFrame, table: str, store: str, buckets: int = 64) -> None:

@@ -95,3 +95,10 @@ def test_illustration_text_job(spark, tables, scale):
     assert len(rows) == len(want) > 0
     assert {tuple(r[:4]): tuple(r[4:]) for r in rows} == want
     assert any(v[3] for v in want.values())
+
+
+def test_words_are_counted_page_by_page(spark):
+    pages = [("1", "a", 1, 0, 1, "The the END, the"), ("1", "a", 1, 1, 2, "end"), ("1", "a", 1, 1, 2, "end"), ("1", "a", 1, 2, 3, " - "), ("1", "a", 1, 3, 4, None)]
+    found = page_words(spark.createDataFrame(pages, "identifier string, file_name string, number int, position int, page int, text string"))
+    assert sorted((r["position"], r["word"], r["occurrences"]) for r in found.collect()) == [(0, "end", 1), (0, "the", 3), (1, "end", 1), (1, "end", 1)]
+    assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString()  # a task doesn't keep the words of its pages
