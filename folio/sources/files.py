@@ -17,6 +17,9 @@ from folio.schemas import CATALOG, METRICS_EXPORT
 # Folder or file names that the readers skip, as Hadoop's listing does.
 _HIDDEN = r"(^|/)[._]"
 
+# How many of a scan's partitions of small files one task reads.
+PARTS_PER_TASK = 16
+
 
 def _absolute(spark: SparkSession, root: str) -> str:
     # The root's absolute path in its file system, without scheme and host:
@@ -38,6 +41,15 @@ def relative_name(spark: SparkSession, root: str, uri: Column) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, F.length(prefix) + 1, 1 << 30))
 
 
+def _reading_tasks(files: DataFrame) -> int:
+    """How many tasks are to read a scan of small files.
+
+    A scan counts megabytes for opening a file, so a partition has only a few of them.
+    """
+    parts = files.rdd.getNumPartitions()
+    return max(parts // PARTS_PER_TASK, 4 * files.sparkSession.sparkContext.defaultParallelism)
+
+
 def read_xml_corpus(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
     """``(file_name, content)``, one row per XML file below ``root``.
 
@@ -46,16 +58,16 @@ def read_xml_corpus(spark: SparkSession, root: str, recursive: bool = False) ->
     hidden and zero-byte files are skipped; ``file_name`` is relative to the
     root and ``content`` is the whole file.
     """
-    # The whole-text switch must be an argument of text(): as a reader
-    # option it is ignored and files are read line by line.
-    # Folders are listed, not matched file by file, which would list each file again in a task of its own.
-    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml")
-    df = reader.text(root if recursive else f"{root.rstrip('/')}/*/*/*", wholetext=True)
+    # The whole tree is listed from its root: every path that a pattern matches would be listed in a task of its own.
+    # The binary reader gives the same text as the whole-text reader, which sets up a Hadoop job for each file.
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.xml")
     name = relative_name(spark, root, F.col("_metadata.file_path"))
-    out = df.select(name.alias("file_name"), F.col("value").alias("content"))
+    files = reader.load(root)
+    out = files.select(name.alias("file_name"), F.col("content").cast("string").alias("content"))
     if not recursive:
         out = out.where(F.size(F.split("file_name", "/")) == 4)
-    return out.where(~F.col("file_name").rlike(_HIDDEN) & (F.length("content") > 0))
+    whole = out.where(~F.col("file_name").rlike(_HIDDEN) & (F.length("content") > 0))
+    return whole.coalesce(_reading_tasks(files))
 
 
 def read_catalog(spark: SparkSession, path: str, schema=CATALOG) -> DataFrame:
@@ -86,13 +98,14 @@ def read_volume_files(spark: SparkSession, root: str) -> DataFrame:
 
     Folder names stay text, so ``0050`` is not read as the number 50.
     """
-    df = spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     rel = relative_name(spark, root, F.col("_metadata.file_path"))
-    return df.select(
+    whole = files.where(F.size(F.split(rel, "/")) == 2).select(
         F.substring_index(rel, "/", 1).alias("folder"),
         F.substring_index(rel, "/", -1).alias("file_name"),
         F.col("value").alias("content"),
     ).where(~F.concat_ws("/", "folder", "file_name").rlike(_HIDDEN) & (F.length("content") > 0))
+    return whole.coalesce(_reading_tasks(files))
 
 
 def read_metrics_csv(spark: SparkSession, path: str, schema=METRICS_EXPORT, line_breaks: bool = False) -> DataFrame:
