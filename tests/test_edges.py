@@ -19,6 +19,7 @@ from folio.plans import analysis as analysis_plans
 from folio.plans import corpus as corpus_plans
 from folio.schemas import CATALOG, PAGE_FILES, VOLUME_FILES
 from folio.sources.files import read_catalog
+from folio.streaming.pages import PREALLOCATE, use_rocksdb_state
 from folio.streaming.volumes import start_volume_stream
 from tests.brute_ocr import METRICS, parse
 
@@ -354,6 +355,15 @@ def test_a_catalogue_that_is_not_an_array_of_objects_fails(spark, scratch, conte
         read_catalog(spark, path).collect()
 
 
+def test_stream_state_reserves_no_disk_space(spark):
+    session = spark.newSession()
+    use_rocksdb_state(session)
+    assert session.conf.get(PREALLOCATE) == "false"
+    session.conf.set(PREALLOCATE, "true")
+    use_rocksdb_state(session)
+    assert session.conf.get(PREALLOCATE) == "true"
+
+
 def test_volume_stream_keeps_no_state(spark, scratch):
     spark.createDataFrame([("0050/005000001_01.json", '[[1,"a"]]', None)], VOLUME_FILES).write.parquet(f"{scratch}/in")
     stream = spark.readStream.schema(VOLUME_FILES).parquet(f"{scratch}/in")
